@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurewright.functions.columns import col
-from featurewright.operators.ranking import global_index
 
 MAX_LEVELS = 10_000
 
@@ -103,35 +102,49 @@ def one_hot_long(
     return df.select(*[col(k) for k in key], F.inline(F.array(*structs)))
 
 
-def factorize(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
-    """Replace each column by integer codes in order of first appearance.
+def _code_map(c: str, mapping: Mapping[str, int]) -> Column:
+    if not mapping:
+        return F.lit(None).cast("int")
+    m = F.create_map(*[x for kv in mapping.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
+    return F.try_element_at(m, col(c).cast("string"))
 
-    Appearance follows ascending ``order``; NULL gets -1. The levels and the
-    position of their first row are computed with one aggregate per column;
-    codes come from a distributed rank of the (bounded) level table.
-    """
-    out = df
-    for c in columns:
-        firsts = df.filter(col(c).isNotNull()).groupBy(col(c).alias("__lvl")).agg(F.min(col(order)).alias("__first"))
-        coded = global_index(firsts, ["__first", "__lvl"], "__code").select(
-            F.col("__lvl"), F.col("__code").cast("int").alias("__code")
-        )
-        out = out.join(coded, out[f"`{c}`"] == coded["__lvl"], "left").select(
-            *[F.coalesce(F.col("__code"), F.lit(-1)).alias(f) if f == c else col(f) for f in out.columns]
-        )
+
+def fit_first_appearance(
+    df: DataFrame, columns: Sequence[str], order: str, max_levels: int = MAX_LEVELS
+) -> dict[str, dict[str, int]]:
+    """Codes 0, 1, 2, ... of each column's levels in order of first appearance
+    along ascending ``order``. One aggregate over all columns; only the
+    (capped) level tables reach the driver."""
+    long = df.select(
+        col(order).alias("__o"),
+        F.inline(F.array(*[F.struct(F.lit(c).alias("c"), col(c).cast("string").alias("v")) for c in columns])),
+    ).filter(F.col("v").isNotNull())
+    firsts = long.groupBy("c", "v").agg(F.min("__o").alias("first")).collect()
+    out: dict[str, dict[str, int]] = {c: {} for c in columns}
+    per: dict[str, list] = {c: [] for c in columns}
+    for r in firsts:
+        per[r["c"]].append((r["first"], r["v"].encode("utf-8"), r["v"]))
+    for c, items in per.items():
+        if len(items) > max_levels:
+            raise ValueError(f"too many levels to encode in {c}: {len(items)}")
+        out[c] = {v: i for i, (_, _, v) in enumerate(sorted(items))}
     return out
 
 
+def factorize(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
+    """Replace each column by integer codes in order of first appearance
+    along ascending ``order``; NULL gets -1."""
+    codes = fit_first_appearance(df, columns, order)
+    return df.select(
+        *[F.coalesce(_code_map(f, codes[f]), F.lit(-1)).alias(f) if f in codes else col(f) for f in df.columns]
+    )
+
+
 def label_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Codes by binary sort order of the distinct non-null values; NULL stays NULL."""
-    out = df
-    for c in columns:
-        lv = out.filter(col(c).isNotNull()).select(col(c).alias("__lvl")).distinct()
-        coded = global_index(lv, ["__lvl"], "__code").select("__lvl", F.col("__code").cast("int").alias("__code"))
-        out = out.join(coded, out[f"`{c}`"] == coded["__lvl"], "left").select(
-            *[F.col("__code").alias(f) if f == c else col(f) for f in out.columns]
-        )
-    return out
+    levels = fit_levels(df, columns)
+    codes = {c: {v: i for i, v in enumerate(lv)} for c, lv in levels.items()}
+    return df.select(*[_code_map(f, codes[f]).alias(f) if f in codes else col(f) for f in df.columns])
 
 
 def recode(c: str | Column, mapping: Mapping[str, str], pass_through: bool = True) -> Column:

@@ -41,11 +41,25 @@ def normalized(rows, digits=9):
     return sorted(out, key=lambda r: tuple((x is None, repr(x)) for x in r))
 
 
-def assert_same(spark_df, data_dir: str, sql: str, digits: int = 9):
+def _close(x, y, rel):
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and isinstance(x, (float, int)):
+        if isinstance(x, float) and math.isnan(x) or isinstance(y, float) and math.isnan(y):
+            return isinstance(x, float) and isinstance(y, float) and math.isnan(x) and math.isnan(y)
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-12)
+    return x == y
+
+
+def assert_same(spark_df, data_dir: str, sql: str, digits: int = 6, rel: float = 1e-9):
+    """Same columns, same row count and the same rows up to a relative float tolerance."""
     cols, expected = duckdb_rows(data_dir, sql)
     assert list(spark_df.columns) == list(cols), (spark_df.columns, cols)
     got = [tuple(r) for r in spark_df.collect()]
-    a, b = normalized(got, digits), normalized(expected, digits)
+    raw_a = [tuple(_norm(v, 17) for v in r) for r in got]
+    raw_b = [tuple(_norm(v, 17) for v in r) for r in expected]
+    key = lambda r: tuple((x is None, repr(_norm(x, digits))) for x in r)
+    a, b = sorted(raw_a, key=key), sorted(raw_b, key=key)
     assert len(a) == len(b), (len(a), len(b))
-    mism = [(x, y) for x, y in zip(a, b) if x != y]
+    mism = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)]
     assert not mism, mism[:5]
