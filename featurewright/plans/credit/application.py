@@ -26,7 +26,8 @@ from featurewright.functions.columns import (
 from featurewright.operators.cleaning import exclude_values, outliers_to_null, sentinel_to_null
 from featurewright.operators.encoding import factorize, fit_levels, one_hot, one_hot_long, string_columns
 from featurewright.operators.metrics import exact_auc
-from featurewright.operators.ranking import dense_index_of_keys, global_index
+from featurewright.operators.profiling import column_profile, correlation_ranking, describe_categorical, numeric_columns
+from featurewright.operators.ranking import global_index
 from featurewright.sources.tables import read_table
 
 # Junk rows removed before any feature work: (column, value) pairs.
@@ -349,3 +350,19 @@ def neighbour_window_labels(rows: DataFrame) -> DataFrame:
         F.lead("TARGET").over(w).cast("double").alias("prev_TARGET"),
         F.lag("TARGET").over(w).cast("double").alias("succ_TARGET"),
     )
+
+
+def application_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type and non-null count of every applications column."""
+    return column_profile(read_table(spark, data_dir, "applications", nan_to_null=False))
+
+
+def application_describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """count, unique, top and freq of every string column of applications."""
+    return describe_categorical(load_applications(spark, data_dir))
+
+
+def application_correlation_ranking(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+    """Strongest positive and negative Pearson correlations with the label."""
+    apps = load_applications(spark, data_dir).filter(col("TARGET").isNotNull())
+    return correlation_ranking(apps, "TARGET", numeric_columns(apps, ["SK_ID_CURR", "TARGET"]), n)
