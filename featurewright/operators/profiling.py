@@ -85,17 +85,17 @@ def facet_histogram(df: DataFrame, facet: str, value: str, bins: int = 20) -> Da
     at the maximum; every bin present; a constant facet gives one bin."""
     v = col(value).cast("double")
     base = df.filter(col(facet).isNotNull() & v.isNotNull())
-    rng = base.groupBy(facet).agg(F.min(v).alias("__m"), F.max(v).alias("__M"))
-    width = (F.col("__M") - F.col("__m")) / bins
-    b = F.when(F.col("__M") == F.col("__m"), F.lit(0)).otherwise(
-        F.least(F.floor((v - F.col("__m")) / width), F.lit(bins - 1)).cast("int"))
+    rng = base.groupBy(facet).agg(F.min(v).alias("__lo"), F.max(v).alias("__hi"))
+    width = (F.col("__hi") - F.col("__lo")) / bins
+    b = F.when(F.col("__hi") == F.col("__lo"), F.lit(0)).otherwise(
+        F.least(F.floor((v - F.col("__lo")) / width), F.lit(bins - 1)).cast("int"))
     counts = base.join(rng, facet).groupBy(facet, b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    grid = rng.select(facet, "__m", "__M", F.explode(
-        F.when(F.col("__M") == F.col("__m"), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(bins - 1)))
+    grid = rng.select(facet, "__lo", "__hi", F.explode(
+        F.when(F.col("__hi") == F.col("__lo"), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(bins - 1)))
     ).alias("bin"))
-    lower = F.when(F.col("__M") == F.col("__m"), F.col("__m")).otherwise(F.col("__m") + F.col("bin") * width)
-    upper = F.when(F.col("__M") == F.col("__m"), F.col("__m")).otherwise(
-        F.when(F.col("bin") == bins - 1, F.col("__M")).otherwise(F.col("__m") + (F.col("bin") + 1) * width))
+    lower = F.when(F.col("__hi") == F.col("__lo"), F.col("__lo")).otherwise(F.col("__lo") + F.col("bin") * width)
+    upper = F.when(F.col("__hi") == F.col("__lo"), F.col("__lo")).otherwise(
+        F.when(F.col("bin") == bins - 1, F.col("__hi")).otherwise(F.col("__lo") + (F.col("bin") + 1) * width))
     return grid.join(counts, [facet, "bin"], "left").select(
         facet, F.col("bin").cast("int").alias("bin"), lower.alias("lower"), upper.alias("upper"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
