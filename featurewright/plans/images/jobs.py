@@ -135,9 +135,11 @@ def compress_reconstruct_query(spark: SparkSession, data_dir: str, k: int = 8) -
     return compress_reconstruct(embedding_vectors(spark, data_dir), k)
 
 
-def softmax_classifier(train: DataFrame, reg: float = 0.0, max_iter: int = 100):
-    """Multinomial logistic model on ``features`` (array) and ``label``."""
-    lr = LogisticRegression(family="multinomial", regParam=reg, maxIter=max_iter, featuresCol="v", labelCol="label")
+def softmax_classifier(train: DataFrame, reg: float = 0.0, max_iter: int = 100, l1_ratio: float = 0.0):
+    """Multinomial logistic model on ``features`` (array) and ``label``;
+    ``l1_ratio`` mixes in an L1 penalty that keeps uninformative inputs at 0."""
+    lr = LogisticRegression(family="multinomial", regParam=reg, maxIter=max_iter, featuresCol="v", labelCol="label",
+                            elasticNetParam=l1_ratio)
     return lr.fit(train.select(array_to_vector("features").alias("v"), col("label").cast("double").alias("label")))
 
 
@@ -150,10 +152,10 @@ def score_softmax(model, rows: DataFrame, num_classes: int = 10) -> DataFrame:
                        F.element_at(top_k_indices(full, 1), 1).cast("int").alias("predicted"))
 
 
-def fit_and_score(train: DataFrame, valid: DataFrame, history_dir: str | None = None, reg: float = 0.0) -> DataFrame:
+def fit_and_score(train: DataFrame, valid: DataFrame, history_dir: str | None = None, reg: float = 0.01) -> DataFrame:
     """Fit the softmax classifier on train rows, write its loss per iteration,
     and score the valid rows."""
-    model = softmax_classifier(train, reg)
+    model = softmax_classifier(train, reg, l1_ratio=1.0)
     if history_dir:
         spark = train.sparkSession
         hist = spark.createDataFrame([(i, float(v)) for i, v in enumerate(model.summary.objectiveHistory)],
@@ -164,7 +166,7 @@ def fit_and_score(train: DataFrame, valid: DataFrame, history_dir: str | None =
 
 def save_and_reload(train: DataFrame, valid: DataFrame, path: str) -> DataFrame:
     """Fit, save the model, load it in a new session and compare predictions."""
-    model = softmax_classifier(train)
+    model = softmax_classifier(train, 0.01, l1_ratio=1.0)
     model.save(f"{path}/model")
     valid.write.parquet(f"{path}/valid")
     fresh = train.sparkSession.newSession()
@@ -180,7 +182,7 @@ def save_and_reload(train: DataFrame, valid: DataFrame, path: str) -> DataFrame:
 
 
 def image_top3_job(spark: SparkSession, manifest: DataFrame, folder: str, out_dir: str, side: int,
-                   regs=(0.0, 0.01)) -> DataFrame:
+                   regs=(0.003, 0.01, 0.03)) -> DataFrame:
     """Whole image job: scan the images a manifest (img_name, label, split)
     names, resize and normalise them, fit softmax classifiers on train images,
     keep the one with the best valid top-3 accuracy, write its training
@@ -199,7 +201,7 @@ def image_top3_job(spark: SparkSession, manifest: DataFrame, folder: str, out_di
     best = None
     history = []
     for reg in regs:
-        model = softmax_classifier(train, reg)
+        model = softmax_classifier(train, reg, l1_ratio=1.0)
         scored = score_softmax(model, valid).join(valid.select("vec_id", "label"), "vec_id")
         acc = scored.agg(F.avg(F.array_contains(top_k_indices(col("probabilities"), 3), col("label")).cast("double"))).first()[0]
         history += [(float(reg), i, float(v), float(acc or 0.0)) for i, v in enumerate(model.summary.objectiveHistory)]
