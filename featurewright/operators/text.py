@@ -26,10 +26,19 @@ def tokens(text: str | Column, stop_words: Iterable[str] = ()) -> Column:
     return F.filter(found, lambda t: ~F.array_contains(stop_arr, t))
 
 
-def term_counts(docs: DataFrame, keys: Sequence[str], token_col: str = "tokens") -> DataFrame:
-    """(keys..., term, count) for every term occurring in a document."""
-    return (docs.select(*[col(k) for k in keys], F.explode(token_col).alias("term"))
-            .groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("count")))
+def term_counts(docs: DataFrame, keys: Sequence[str], token_col: str = "tokens",
+                stop_words: Iterable[str] = ()) -> DataFrame:
+    """(keys..., term, count) for every term occurring in a document.
+
+    Stop words are removed after exploding, by an anti-join with the fixed
+    (and therefore safely broadcast) stop-word table, instead of testing
+    every token against the whole list."""
+    terms = docs.select(*[col(k) for k in keys], F.explode(token_col).alias("term"))
+    stop = sorted(set(stop_words))
+    if stop:
+        stop_df = docs.sparkSession.createDataFrame([(w,) for w in stop], "term string")
+        terms = terms.join(F.broadcast(stop_df), "term", "left_anti")
+    return terms.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("count"))
 
 
 def restrict_to_vocabulary(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:

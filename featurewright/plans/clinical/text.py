@@ -75,7 +75,7 @@ def clinical_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocab_counts(texts: DataFrame, stop_words=ENGLISH_STOP_WORDS):
     """Counts of vocabulary terms per (split, ID); vocabulary fitted on train texts."""
-    counts = term_counts(with_tokens(texts, stop_words), KEYS)
+    counts = term_counts(with_tokens(texts, ()), KEYS, stop_words=stop_words)
     vocab = counts.filter(col("split") == "train").select("term")
     return restrict_to_vocabulary(counts, vocab)
 
