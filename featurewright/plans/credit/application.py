@@ -150,21 +150,41 @@ def application_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_row_statistics(cleaned: DataFrame) -> DataFrame:
     """Row-wise statistics over document flags, contact flags and external scores.
 
-    The NULL standard deviations are filled by the mean over all rows, a
-    single scalar fitted in one aggregate.
+    Built in stages (arrays, then means, then central moments) so each array
+    aggregate is evaluated once per row instead of being repeated inside the
+    next expression. The NULL standard deviations are filled by the mean over
+    all rows, a single scalar fitted in one aggregate.
     """
-    doc, live, ext = present_values(DOC_FLAGS), present_values(LIVE_FLAGS), present_values(EXT_SOURCES)
-    stats = cleaned.select(
-        "*",
-        arr_mean(doc).alias("NEW_DOC_IND_AVG"),
-        arr_kurtosis(doc).alias("NEW_DOC_IND_KURT"),
-        arr_sum(live).alias("NEW_LIVE_IND_SUM"),
-        arr_kurtosis(live).alias("NEW_LIVE_IND_KURT"),
-        arr_mean(ext).alias("NEW_EXT_SOURCES_MEAN"),
+    base = cleaned.columns
+    s1 = cleaned.select("*", present_values(DOC_FLAGS).alias("__doc"), present_values(LIVE_FLAGS).alias("__live"),
+                        present_values(EXT_SOURCES).alias("__ext"))
+    s2 = s1.select("*", *[arr_mean(F.col(f"__{a}")).alias(f"__{a}_mean") for a in ("doc", "live", "ext")])
+
+    def moment(a, p):
+        return F.aggregate(F.col(f"__{a}"), F.lit(0.0), lambda acc, x: acc + F.pow(x - F.col(f"__{a}_mean"), p))
+
+    s3 = s2.select("*", *[moment(a, p).alias(f"__{a}_m{p}") for a in ("doc", "live") for p in (2, 4)],
+                   moment("ext", 2).alias("__ext_m2"))
+
+    def kurt(a):
+        n = F.size(F.col(f"__{a}")).cast("double")
+        m2, m4 = F.col(f"__{a}_m2") / n, F.col(f"__{a}_m4") / n
+        g2 = m4 / (m2 * m2) - 3.0
+        value = (n - 1) / ((n - 2) * (n - 3)) * ((n + 1) * g2 + 6.0)
+        return F.when(n < 4, F.lit(None).cast("double")).when(m2 == 0, F.lit(0.0)).otherwise(value)
+
+    ext, n_ext = F.col("__ext"), F.size("__ext")
+    stats = s3.select(
+        *[col(c) for c in base],
+        F.col("__doc_mean").alias("NEW_DOC_IND_AVG"),
+        kurt("doc").alias("NEW_DOC_IND_KURT"),
+        arr_sum(F.col("__live")).alias("NEW_LIVE_IND_SUM"),
+        kurt("live").alias("NEW_LIVE_IND_KURT"),
+        F.col("__ext_mean").alias("NEW_EXT_SOURCES_MEAN"),
         arr_prod(ext).alias("NEW_EXT_SOURCES_PROD"),
         F.array_max(ext).alias("NEW_EXT_SOURCES_MAX"),
         F.array_min(ext).alias("NEW_EXT_SOURCES_MIN"),
-        arr_std(ext).alias("__ext_std"),
+        F.when(n_ext >= 2, F.sqrt(F.col("__ext_m2") / (n_ext - 1))).alias("__ext_std"),
     )
     mean_std = stats.agg(F.avg("__ext_std")).first()[0]
     return stats.select(
