@@ -18,6 +18,9 @@ CHECKED = [
     "credit_kfold_assign",
     "credit_stratified_kfold_assign",
     "ext_source_auc",
+    "application_column_profile",
+    "application_describe_categorical",
+    "application_correlation_ranking",
 ]
 
 
