@@ -147,7 +147,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("*", tokens(col("Text"), ENGLISH_STOP_WORDS).alias("tokens"))
 
 
-def fit_text_model(fit_rows: DataFrame, reg_param: float = 1e-4):
+def fit_text_model(fit_rows: DataFrame, reg_param: float = 1e-3):
     """TF-IDF (smoothed, unit length) and a one-vs-rest linear SVM fitted on ``fit_rows``.
 
     The vocabulary is capped at 2^18 terms, which bounds the fitted state
@@ -166,7 +166,8 @@ def fit_text_model(fit_rows: DataFrame, reg_param: float = 1e-4):
         "features", F.element_at(index, col("Class")).alias("label"))
     ovr = None
     if len(classes) > 1:
-        ovr = OneVsRest(classifier=LinearSVC(regParam=reg_param, maxIter=100), parallelism=8).fit(train)
+        ovr = OneVsRest(classifier=LinearSVC(regParam=reg_param, maxIter=100, standardization=False),
+                        parallelism=8).fit(train)
 
     def predict(rows: DataFrame) -> DataFrame:
         feats = norm.transform(scale.transform(cv.transform(rows)))
