@@ -43,3 +43,18 @@ def test_tree_fits_train_rows(spark, sf01):
     pred = M.passenger_decision_tree(spark, sf01)
     assert pred.filter(F.col("is_train")).count() > 0
     assert pred.select("PassengerId").distinct().count() == pred.count()
+
+
+def test_tree_reaches_best_training_accuracy(spark, sf01):
+    from collections import Counter, defaultdict
+
+    from featurewright.plans.passengers.features import ORDINAL_FEATURES, load_passengers, ordinal_features
+
+    feats = ordinal_features(load_passengers(spark, sf01)).filter(F.col("Survived").isNotNull()).collect()
+    groups = defaultdict(Counter)
+    for r in feats:
+        groups[tuple(r[f] for f in ORDINAL_FEATURES)][r["Survived"]] += 1
+    best = sum(max(c.values()) for c in groups.values()) / len(feats)
+    pred = {r["PassengerId"]: r["Survived"] for r in M.passenger_decision_tree(spark, sf01).collect()}
+    acc = sum(pred[r["PassengerId"]] == r["Survived"] for r in feats) / len(feats)
+    assert acc >= best - 0.01
