@@ -37,17 +37,23 @@ def fit_levels(
     long = df.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("c"), col(c).cast("string").alias("v")) for c in columns]))
     ).distinct()
-    counts = {r["c"]: r["n"] for r in long.groupBy("c").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_many = {c: n for c, n in counts.items() if n > max_levels + 1}
-    if too_many:
-        raise ValueError(f"too many levels to encode: {too_many}")
+    # Within the cap a column yields at most max_levels values plus a NULL level, so
+    # fetching one row more than that total both bounds driver memory and detects
+    # an overflow, in a single job.
+    budget = (max_levels + 1) * len(columns) + 1
+    rows = long.limit(budget).collect()
+    if len(rows) >= budget:
+        raise ValueError(f"too many levels to encode in {list(columns)}")
     levels: dict[str, list[str | None]] = {c: [] for c in columns}
     has_null: dict[str, bool] = {c: False for c in columns}
-    for r in long.collect():
+    for r in rows:
         if r["v"] is None:
             has_null[r["c"]] = True
         else:
             levels[r["c"]].append(r["v"])
+    too_many = {c: len(v) for c, v in levels.items() if len(v) > max_levels}
+    if too_many:
+        raise ValueError(f"too many levels to encode: {too_many}")
     out: dict[str, list[str | None]] = {}
     for c in columns:
         lv: list[str | None] = sorted(levels[c], key=lambda s: s.encode("utf-8"))
@@ -131,6 +137,13 @@ def fit_first_appearance(
     return out
 
 
+def apply_codes(df: DataFrame, codes: Mapping[str, Mapping[str, int]], missing: int = -1) -> DataFrame:
+    """Replace columns by fitted integer codes; NULL or unseen values get ``missing``."""
+    return df.select(
+        *[F.coalesce(_code_map(f, codes[f]), F.lit(missing)).alias(f) if f in codes else col(f) for f in df.columns]
+    )
+
+
 def factorize(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
     """Replace each column by integer codes in order of first appearance
     along ascending ``order``; NULL gets -1."""

@@ -24,7 +24,15 @@ from featurewright.functions.columns import (
     safe_div,
 )
 from featurewright.operators.cleaning import exclude_values, outliers_to_null, sentinel_to_null
-from featurewright.operators.encoding import factorize, fit_levels, one_hot, one_hot_long, string_columns
+from featurewright.operators.encoding import (
+    apply_codes,
+    factorize,
+    fit_first_appearance,
+    fit_levels,
+    one_hot,
+    one_hot_long,
+    string_columns,
+)
 from featurewright.operators.metrics import exact_auc
 from featurewright.operators.profiling import column_profile, correlation_ranking, describe_categorical, numeric_columns
 from featurewright.operators.ranking import global_index
@@ -243,12 +251,13 @@ def application_features(apps: DataFrame, nan_as_category: bool = False) -> Data
     and the drop of rarely set document flags.
     """
     cleaned = clean_applications(apps)
+    # Fitted state (codes, levels) is taken from the cleaned rows before the
+    # wide derived columns exist, so each fitting job plans a short query.
+    codes = fit_first_appearance(cleaned, BINARY_FIELDS, "SK_ID_CURR")
+    levels = fit_levels(cleaned, string_columns(cleaned, exclude=BINARY_FIELDS), with_null=nan_as_category)
     flagged = cleaned.select("*", *class_flags())
-    feats = with_row_statistics(with_ratio_features(flagged))
-    feats = factorize(feats, BINARY_FIELDS, order="SK_ID_CURR")
-    cats = string_columns(feats)
-    levels = fit_levels(feats, cats, with_null=nan_as_category)
-    encoded, _ = one_hot(feats, levels)
+    feats = with_ratio_features(with_row_statistics(flagged))
+    encoded, _ = one_hot(apply_codes(feats, codes), levels)
     return encoded.drop(*DROPPED_DOC_FLAGS)
 
 
