@@ -45,3 +45,18 @@ def test_stream_restart_resumes(spark, sf01, tmp_path):
     first = S.ingest_trips(spark, src, out).count()
     again = S.ingest_trips(spark, src, out).count()
     assert first == again
+
+
+def test_centroids_are_means_of_their_points(spark, sf01):
+    from collections import defaultdict
+
+    trips = T.load_trips(spark, sf01)
+    cents = T.fit_centroids(trips, 100)
+    pts = [(r["latitude"], r["longitude"]) for r in T.endpoint_points(trips).collect()]
+    members = defaultdict(list)
+    for p in pts:
+        d = [(p[0] - c[0]) ** 2 + (p[1] - c[1]) ** 2 for c in cents]
+        members[d.index(min(d))].append(p)
+    for i, ps in members.items():
+        mean = (sum(p[0] for p in ps) / len(ps), sum(p[1] for p in ps) / len(ps))
+        assert abs(mean[0] - cents[i][0]) < 1e-3 and abs(mean[1] - cents[i][1]) < 1e-3
