@@ -60,3 +60,19 @@ def test_centroids_are_means_of_their_points(spark, sf01):
     for i, ps in members.items():
         mean = (sum(p[0] for p in ps) / len(ps), sum(p[1] for p in ps) / len(ps))
         assert abs(mean[0] - cents[i][0]) < 1e-3 and abs(mean[1] - cents[i][1]) < 1e-3
+
+
+def test_stream_resumes_after_new_files(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+
+    trips = spark.read.parquet(os.path.join(sf01, "taxi_trips.parquet"))
+    src = str(tmp_path / "feed")
+    first, second = trips.filter(F.col("store_and_fwd_flag") == "N"), trips.filter(F.col("store_and_fwd_flag") == "Y")
+    first.write.parquet(f"{src}/batch=1")
+    out = str(tmp_path / "table")
+    S.ingest_trips(spark, f"{src}/*", out)
+    # Late store-and-forward trips arrive in a second file, plus a repeat of one early trip.
+    second.unionByName(first.limit(1)).write.parquet(f"{src}/batch=2")
+    table = S.ingest_trips(spark, f"{src}/*", out)
+    assert table.count() == trips.count()
+    assert table.select("id").distinct().count() == trips.count()
