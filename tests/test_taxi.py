@@ -76,3 +76,19 @@ def test_stream_resumes_after_new_files(spark, sf01, tmp_path):
     table = S.ingest_trips(spark, f"{src}/*", out)
     assert table.count() == trips.count()
     assert table.select("id").distinct().count() == trips.count()
+
+
+def test_hourly_counts_revise_late_hours(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+
+    trips = spark.read.parquet(os.path.join(sf01, "taxi_trips.parquet"))
+    src = str(tmp_path / "feed")
+    trips.filter(F.col("store_and_fwd_flag") == "N").write.parquet(f"{src}/batch=1")
+    out = str(tmp_path / "hourly")
+    S.hourly_counts(spark, f"{src}/*", out)
+    trips.filter(F.col("store_and_fwd_flag") == "Y").write.parquet(f"{src}/batch=2")
+    got = {r["hour_start"]: (r["trips"], r["train_trips"]) for r in S.hourly_counts(spark, f"{src}/*", out).collect()}
+    want = {r["h"]: (r["n"], r["t"]) for r in trips.groupBy(
+        F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz").alias("h")).agg(
+        F.count("*").alias("n"), F.count("trip_duration").alias("t")).collect()}
+    assert got == want
