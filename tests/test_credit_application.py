@@ -27,3 +27,24 @@ CHECKED = [
 @pytest.mark.parametrize("name", CHECKED)
 def test_matches_reference_sql(spark, sf01, name):
     assert_same(getattr(A, name)(spark, sf01), sf01, reference_sql(PKG, name))
+
+
+def test_approximate_median_within_rank_error(spark, sf01):
+    import duckdb
+
+    sql = reference_sql(PKG, "income_by_organisation_median").replace(
+        "quantile_cont(CASE WHEN AMT_INCOME_TOTAL > 1e8 THEN NULL ELSE AMT_INCOME_TOTAL END, 0.5)",
+        "list(CASE WHEN AMT_INCOME_TOTAL > 1e8 THEN NULL ELSE AMT_INCOME_TOTAL END)")
+    con = duckdb.connect()
+    con.sql(f"CREATE VIEW applications AS SELECT * FROM '{sf01}/applications.parquet'")
+    values = {r[0]: sorted(v for v in r[2] if v is not None) for r in con.sql(sql).fetchall()}
+    for r in A.income_by_organisation_approx(spark, sf01).collect():
+        vals = values[r["ORGANIZATION_TYPE"]]
+        assert r["n_income"] == len(vals)
+        if not vals:
+            assert r["median_income"] is None
+            continue
+        lo = 1 + sum(v < r["median_income"] for v in vals)
+        hi = sum(v <= r["median_income"] for v in vals)
+        target, slack = (len(vals) + 1) / 2, 0.01 * len(vals) + 1
+        assert lo - slack <= target <= hi + slack
