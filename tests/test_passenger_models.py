@@ -58,3 +58,17 @@ def test_tree_reaches_best_training_accuracy(spark, sf01):
     pred = {r["PassengerId"]: r["Survived"] for r in M.passenger_decision_tree(spark, sf01).collect()}
     acc = sum(pred[r["PassengerId"]] == r["Survived"] for r in feats) / len(feats)
     assert acc >= best - 0.01
+
+
+def test_passenger_knn_matches_brute_force(spark, sf01):
+    import os
+
+    import duckdb
+
+    rows = duckdb.sql(f"SELECT PassengerId, Survived, Pclass, CASE WHEN Sex = 'female' THEN 1 ELSE 0 END, SibSp, Parch, "
+                      f"coalesce(Fare, 0), coalesce(Age, 0) FROM '{os.path.join(sf01, 'passengers.parquet')}'").fetchall()
+    train = [(r[0], r[1], tuple(float(x) for x in r[2:])) for r in rows if r[1] is not None]
+    test = [(r[0], tuple(float(x) for x in r[2:])) for r in rows if r[1] is None]
+    want = brute_knn(train, test, 3)
+    got = {r["PassengerId"]: (r["Survived"], list(r["neighbours"])) for r in M.passenger_knn(spark, sf01).collect()}
+    assert got == want
