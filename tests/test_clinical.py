@@ -44,3 +44,23 @@ def test_ingest_counts(spark, sf01, tmp_path):
     got = {(r["table"], r["outcome"]): r["rows"] for r in out.collect()}
     assert got[("texts", "kept")] + got[("texts", "quarantined")] == spark.read.parquet(
         os.path.join(sf01, "clinical_texts.parquet")).filter(F.col("line") != "ID,Text").count()
+
+
+def test_ingest_quarantines_bad_lines(spark, tmp_path):
+    # Made-up text lines and variants for the test: a duplicated id, a line without
+    # a delimiter, a non-numeric id and a variant with a missing gene.
+    data = str(tmp_path / "tables")
+    spark.createDataFrame(
+        [("training_text", "ID,Text"), ("training_text", "0||alpha"), ("training_text", "1||beta"),
+         ("training_text", "1||beta again"), ("training_text", "no delimiter"), ("training_text", "x1||gamma"),
+         ("test_text", "0||delta")], "source string, line string").write.parquet(f"{data}/clinical_texts.parquet")
+    spark.createDataFrame(
+        [(0, "G1", "V1", 1, "train"), (1, None, "V2", 2, "train"), (0, "G3", "V3", None, "test")],
+        "ID long, Gene string, Variation string, Class long, split string").write.parquet(
+        f"{data}/clinical_variants.parquet")
+    out = str(tmp_path / "out")
+    got = {(r["table"], r["outcome"]): r["rows"] for r in C.ingest_clinical(spark, data, out).collect()}
+    assert got == {("texts", "kept"): 2, ("texts", "quarantined"): 4,
+                   ("variants", "kept"): 2, ("variants", "quarantined"): 1}
+    reasons = sorted(r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect())
+    assert reasons == ["bad_id", "duplicate_id", "duplicate_id", "missing_field", "no_delimiter"]
