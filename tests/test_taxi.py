@@ -92,3 +92,14 @@ def test_hourly_counts_revise_late_hours(spark, sf01, tmp_path):
         F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz").alias("h")).agg(
         F.count("*").alias("n"), F.count("trip_duration").alias("t")).collect()}
     assert got == want
+
+
+def test_duration_job_predicts_each_test_trip_once(spark, sf01):
+    import math
+
+    from featurewright.plans.taxi import model as TM
+
+    pred = TM.taxi_duration_job(spark, sf01).collect()
+    test_ids = {r["id"] for r in T.load_trips(spark, sf01).filter("trip_duration IS NULL").select("id").collect()}
+    assert sorted(r["id"] for r in pred) == sorted(test_ids)
+    assert all(math.isfinite(r["trip_duration"]) and r["trip_duration"] > -1 for r in pred)
