@@ -64,3 +64,12 @@ def test_ingest_quarantines_bad_lines(spark, tmp_path):
                    ("variants", "kept"): 2, ("variants", "quarantined"): 1}
     reasons = sorted(r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect())
     assert reasons == ["bad_id", "duplicate_id", "duplicate_id", "missing_field", "no_delimiter"]
+
+
+def test_classifier_predicts_each_test_variant(spark, sf01):
+    pred = C.clinical_text_classifier(spark, sf01).collect()
+    v = spark.read.parquet(os.path.join(sf01, "clinical_variants.parquet"))
+    test_ids = sorted(r["ID"] for r in v.filter("split = 'test'").select("ID").distinct().collect())
+    classes = {r["Class"] for r in v.filter("split = 'train' AND Class IS NOT NULL").select("Class").distinct().collect()}
+    assert sorted(r["ID"] for r in pred) == test_ids
+    assert all(r["Class"] in classes for r in pred)
