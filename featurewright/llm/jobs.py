@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from featurewright.llm.licenses import license_scan
+from featurewright.llm.multiset_hash import edit_fingerprints
+from featurewright.llm.quality_classifier import QualityModel, fit_quality, quality_scores
+from featurewright.llm.quality_rules import quality_measures
 from featurewright.llm.simhash import near_duplicates
 from featurewright.sources.tables import table_path
 
@@ -12,6 +17,44 @@ def _documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(table_path(base, "documents"))
 
 
+def _remainder(divisor: int) -> Column:
+    """Remainder that splits documents for testing, from the CRC-32 of their id as text."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor, F.lit(-1))
+
+
 def simhash_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     return near_duplicates(_documents(spark, base))
+
+
+def compression_quality_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's quality counts, compression ratio and verdict."""
+    return quality_measures(_documents(spark, base))
+
+
+def multiset_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's order-independent fingerprint, and how it changes with an edit."""
+    return edit_fingerprints(_documents(spark, base))
+
+
+def license_notices(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's licence notices, tags and the restriction they imply."""
+    return license_scan(_documents(spark, base))
+
+
+#: A document is good from this calibrated score on.
+GOOD = 0.3
+
+
+def fitted_quality_model(spark: SparkSession, base: str) -> QualityModel:
+    """The quality classifier, fitted on the labels outside the held-out fifth."""
+    labels = spark.read.parquet(table_path(base, "labels")).where(_remainder(5) != 0)
+    return fit_quality(_documents(spark, base), labels)
+
+
+def classifier_quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's quality score, with the fifth whose labels the model never saw marked."""
+    scored = quality_scores(_documents(spark, base), fitted_quality_model(spark, base))
+    return scored.select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")
+    )
