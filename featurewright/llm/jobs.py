@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurewright.llm.length_histogram import context_limits
 from featurewright.llm.licenses import license_scan
 from featurewright.llm.multiset_hash import edit_fingerprints
+from featurewright.llm.packing import pack
 from featurewright.llm.quality_classifier import QualityModel, fit_quality, quality_scores
 from featurewright.llm.quality_rules import quality_measures
 from featurewright.llm.simhash import near_duplicates
+from featurewright.llm.token_lengths import token_lengths
+from featurewright.llm.toxicity import fit_toxicity, toxicity_scores
 from featurewright.sources.tables import table_path
 
 
@@ -58,3 +62,27 @@ def classifier_quality_scores(spark: SparkSession, base: str) -> DataFrame:
     return scored.select(
         "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")
     )
+
+
+#: A document is toxic from this score on.
+TOXIC = 0.7
+
+
+def lexicon_toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's toxicity score, with the third whose labels the model never saw marked."""
+    docs = _documents(spark, base)
+    labels = spark.read.parquet(table_path(base, "labels")).where(_remainder(3) != 1)
+    scored = toxicity_scores(docs, fit_toxicity(docs, labels))
+    return scored.select(
+        "doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted")
+    )
+
+
+def context_limit_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Token totals of the corpus for every context limit."""
+    return context_limits(token_lengths(_documents(spark, base)))
+
+
+def packed_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's place in length-bucketed training batches."""
+    return pack(token_lengths(_documents(spark, base)))
