@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from featurewright.llm.length_histogram import context_limits
 from featurewright.llm.licenses import license_scan
+from featurewright.llm.line_templates import drop_recurring_lines
 from featurewright.llm.multiset_hash import edit_fingerprints
 from featurewright.llm.packing import pack
 from featurewright.llm.quality_classifier import QualityModel, fit_quality, quality_scores
@@ -86,3 +87,8 @@ def context_limit_totals(spark: SparkSession, base: str) -> DataFrame:
 def packed_batches(spark: SparkSession, base: str) -> DataFrame:
     """Every document's place in length-bucketed training batches."""
     return pack(token_lengths(_documents(spark, base)))
+
+
+def line_template_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """The documents without lines that recur across them."""
+    return drop_recurring_lines(_documents(spark, base))
