@@ -12,6 +12,7 @@ from featurewright.llm.multiset_hash import edit_fingerprints
 from featurewright.llm.packing import pack
 from featurewright.llm.quality_classifier import QualityModel, fit_quality, quality_scores
 from featurewright.llm.quality_rules import quality_measures
+from featurewright.llm.segmentation import segmentations
 from featurewright.llm.simhash import near_duplicates
 from featurewright.llm.token_lengths import token_lengths
 from featurewright.llm.toxicity import fit_toxicity, toxicity_scores
@@ -92,3 +93,8 @@ def packed_batches(spark: SparkSession, base: str) -> DataFrame:
 def line_template_dedup(spark: SparkSession, base: str) -> DataFrame:
     """The documents without lines that recur across them."""
     return drop_recurring_lines(_documents(spark, base))
+
+
+def piece_segmentations(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's three best segmentations into vocabulary pieces."""
+    return segmentations(_documents(spark, base))
