@@ -150,3 +150,18 @@ def near_duplicates(
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
+
+
+def one_per_group(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 3
+) -> DataFrame:
+    """``docs`` with only the document of lowest id left of each near-duplicate group.
+
+    Rows without an id are not judged; they and the kept documents lose exact repeats only.
+    All columns stay.
+    """
+    found = near_duplicates(docs, doc_id, text, shingle_words, max_bits)
+    lowest = found.where(found[doc_id] == found["component_id"]).select("component_id").distinct()
+    marked = docs.join(lowest, docs[f"`{doc_id}`"] == lowest["component_id"], "left")
+    kept = marked.where(lowest["component_id"].isNotNull() | docs[f"`{doc_id}`"].isNull())
+    return kept.select(*[docs[f"`{c}`"] for c in docs.columns]).dropDuplicates([doc_id, text])
