@@ -36,19 +36,6 @@ def positive_part(x: str | Column) -> Column:
     return F.when(x > 0, x).otherwise(F.lit(0))
 
 
-def not_equal_or_null(c: str | Column, value) -> Column:
-    """True where the value differs from ``value`` or is NULL (NULL rows stay)."""
-    return ~F.coalesce(as_col(c) == F.lit(value), F.lit(False))
-
-
-def null_if_above(c: str, bound) -> Column:
-    return F.when(~F.coalesce(col(c) > F.lit(bound), F.lit(False)), col(c)).alias(c)
-
-
-def null_if_below(c: str, bound) -> Column:
-    return F.when(~F.coalesce(col(c) < F.lit(bound), F.lit(False)), col(c)).alias(c)
-
-
 def count_nulls(columns: Iterable[str]) -> Column:
     """Number of NULL cells among ``columns`` in each row."""
     terms = [col(c).isNull().cast("int") for c in columns]
@@ -82,29 +69,6 @@ def arr_central_moment(arr: Column, mean: Column, power: int) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + F.pow(x - mean, power)) / F.size(arr)
 
 
-def arr_std(arr: Column) -> Column:
-    """Sample standard deviation; NULL below two values."""
-    n = F.size(arr)
-    mean = arr_mean(arr)
-    ss = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-    return F.when(n >= 2, F.sqrt(ss / (n - 1)))
-
-
-def arr_kurtosis(arr: Column) -> Column:
-    """Bias-corrected excess kurtosis of an array of present values.
-
-    ``(n-1)/((n-2)(n-3)) * ((n+1)*g2 + 6)`` with ``g2 = m4/m2^2 - 3`` from
-    population moments; 0 when all values are equal, NULL below 4 values.
-    """
-    n = F.size(arr).cast("double")
-    mean = arr_mean(arr)
-    m2 = arr_central_moment(arr, mean, 2)
-    m4 = arr_central_moment(arr, mean, 4)
-    g2 = m4 / (m2 * m2) - 3.0
-    kurt = (n - 1) / ((n - 2) * (n - 3)) * ((n + 1) * g2 + 6.0)
-    return F.when(n < 4, F.lit(None).cast("double")).when(m2 == 0, F.lit(0.0)).otherwise(kurt)
-
-
 def md5_bucket(seed: str | int | Column, key: str | Column, modulus: int | None = None) -> Column:
     """Unsigned integer from the first 8 hex digits of ``md5(seed || ':' || key)``.
 

@@ -51,11 +51,6 @@ def sentinel_to_null(df: DataFrame, columns: Iterable[str], sentinel=365243) ->
     return _replace(df, exprs)
 
 
-def conditional_set(df: DataFrame, column: str, predicate: Column, value) -> DataFrame:
-    """Overwrite ``column`` with ``value`` where ``predicate`` holds."""
-    return _replace(df, {column: F.when(F.coalesce(predicate, F.lit(False)), F.lit(value)).otherwise(col(column))})
-
-
 def replace_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
     """Replace existing columns / append new ones in a single projection."""
     existing = [exprs[f].alias(f) if f in exprs else col(f) for f in df.columns]

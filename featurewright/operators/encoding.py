@@ -1,9 +1,8 @@
 """Categorical encoders and binning.
 
 Encoders that depend on the data are split into a fit step that returns
-bounded state (a level list, edges) and a transform step that is a single
-projection. Fitted level lists are checked against a cardinality cap so a
-free-text column cannot silently explode the plan.
+state (levels, codes, edges) and a transform step. Few levels become part of
+the query, in a single projection; many are kept as a table and joined.
 """
 
 from __future__ import annotations
@@ -15,52 +14,38 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurewright.functions.columns import col
+from featurewright.operators.ranking import global_index
 
-MAX_LEVELS = 10_000
+#: Codes of up to this many levels are written into the query; more are joined.
+INLINE_LEVELS = 10_000
+
+Codes = Mapping[str, Mapping[str, int]] | DataFrame
 
 
 def string_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in exclude]
 
 
-def fit_levels(
-    df: DataFrame, columns: Sequence[str], with_null: bool = False, max_levels: int = MAX_LEVELS
-) -> dict[str, list[str | None]]:
+def level_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column, level`` for each distinct value of each column, NULL included."""
+    pairs = [F.struct(F.lit(c).alias("column"), col(c).cast("string").alias("level")) for c in columns]
+    return df.select(F.inline(F.array(*pairs))).distinct()
+
+
+def fit_levels(df: DataFrame, columns: Sequence[str], with_null: bool = False) -> dict[str, list[str | None]]:
     """Sorted distinct non-null levels of each column (binary string order).
 
     With ``with_null`` a ``None`` level is appended for columns holding a NULL.
-    One distributed pass (unpivot + distinct); only the level lists reach the
-    driver, and more than ``max_levels`` levels in a column is an error.
+    This is for wide encodings, where each level becomes a column and so has to
+    be part of the plan; ``one_hot_long`` needs no list.
     """
-    if not columns:
-        return {}
-    long = df.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("c"), col(c).cast("string").alias("v")) for c in columns]))
-    ).distinct()
-    # Within the cap a column yields at most max_levels values plus a NULL level, so
-    # fetching one row more than that total both bounds driver memory and detects
-    # an overflow, in a single job.
-    budget = (max_levels + 1) * len(columns) + 1
-    rows = long.limit(budget).collect()
-    if len(rows) >= budget:
-        raise ValueError(f"too many levels to encode in {list(columns)}")
-    levels: dict[str, list[str | None]] = {c: [] for c in columns}
-    has_null: dict[str, bool] = {c: False for c in columns}
-    for r in rows:
-        if r["v"] is None:
-            has_null[r["c"]] = True
-        else:
-            levels[r["c"]].append(r["v"])
-    too_many = {c: len(v) for c, v in levels.items() if len(v) > max_levels}
-    if too_many:
-        raise ValueError(f"too many levels to encode: {too_many}")
-    out: dict[str, list[str | None]] = {}
-    for c in columns:
-        lv: list[str | None] = sorted(levels[c], key=lambda s: s.encode("utf-8"))
-        if with_null and has_null[c]:
-            lv.append(None)
-        out[c] = lv
-    return out
+    found: dict[str, set[str | None]] = {c: set() for c in columns}
+    for row in level_rows(df, columns).collect() if columns else []:
+        found[row["column"]].add(row["level"])
+    return {
+        c: sorted(levels - {None}, key=lambda s: s.encode("utf-8")) + [None] * (with_null and None in levels)
+        for c, levels in found.items()
+    }
 
 
 def indicator(c: str, level: str | None) -> Column:
@@ -89,23 +74,17 @@ def one_hot(
     return df.select(*keep, *new), [t[0] for t in triples]
 
 
-def one_hot_long(
-    df: DataFrame, key: Sequence[str], levels: Mapping[str, Sequence[str | None]], null_name: str = "nan"
-) -> DataFrame:
-    """Long-form one-hot: one row per (key, column, level) with a 0/1 value."""
-    structs = []
-    for c, lv in levels.items():
-        for level in lv:
-            name = null_name if level is None else level
-            structs.append(
-                F.struct(
-                    F.lit(c).alias("column"),
-                    F.lit(name).alias("level"),
-                    F.lit(f"{c}_{name}").alias("feature"),
-                    indicator(c, level).alias("value"),
-                )
-            )
-    return df.select(*[col(k) for k in key], F.inline(F.array(*structs)))
+def one_hot_long(df: DataFrame, key: Sequence[str], columns: Sequence[str], null_name: str = "nan") -> DataFrame:
+    """Long-form one-hot: one row per (key, column, level) with a 0/1 value.
+
+    The levels are joined as a table, so any number of them will do.
+    """
+    levels = level_rows(df, columns)
+    pairs = [F.struct(F.lit(c).alias("column"), col(c).cast("string").alias("own")) for c in columns]
+    name = F.coalesce("level", F.lit(null_name))
+    return df.select(*[col(k) for k in key], F.inline(F.array(*pairs))).join(levels, "column").select(
+        *[col(k) for k in key], "column", name.alias("level"), F.concat("column", F.lit("_"), name).alias("feature"),
+        F.col("own").eqNullSafe(F.col("level")).cast("int").alias("value"))
 
 
 def _code_map(c: str, mapping: Mapping[str, int]) -> Column:
@@ -115,49 +94,50 @@ def _code_map(c: str, mapping: Mapping[str, int]) -> Column:
     return F.try_element_at(m, col(c).cast("string"))
 
 
-def fit_first_appearance(
-    df: DataFrame, columns: Sequence[str], order: str, max_levels: int = MAX_LEVELS
-) -> dict[str, dict[str, int]]:
-    """Codes 0, 1, 2, ... of each column's levels in order of first appearance
-    along ascending ``order``. One aggregate over all columns; only the
-    (capped) level tables reach the driver."""
-    long = df.select(
-        col(order).alias("__o"),
-        F.inline(F.array(*[F.struct(F.lit(c).alias("c"), col(c).cast("string").alias("v")) for c in columns])),
-    ).filter(F.col("v").isNotNull())
-    firsts = long.groupBy("c", "v").agg(F.min("__o").alias("first")).collect()
-    out: dict[str, dict[str, int]] = {c: {} for c in columns}
-    per: dict[str, list] = {c: [] for c in columns}
-    for r in firsts:
-        per[r["c"]].append((r["first"], r["v"].encode("utf-8"), r["v"]))
-    for c, items in per.items():
-        if len(items) > max_levels:
-            raise ValueError(f"too many levels to encode in {c}: {len(items)}")
-        out[c] = {v: i for i, (_, _, v) in enumerate(sorted(items))}
-    return out
+def _number(levels: DataFrame, first: str) -> Codes:
+    """Codes 0, 1, 2, ... of each ``column``'s levels in the order of ``first``, ties by level."""
+    head = levels.limit(INLINE_LEVELS + 1).collect()
+    if len(head) > INLINE_LEVELS:
+        return global_index(levels, [first, "level"], "code", ["column"])
+    codes: dict[str, dict[str, int]] = {}
+    text = lambda v: v.encode("utf-8") if isinstance(v, str) else v
+    for row in sorted(head, key=lambda r: (text(r[first]), text(r["level"]))):
+        own = codes.setdefault(row["column"], {})
+        own[row["level"]] = len(own)
+    return codes
 
 
-def apply_codes(df: DataFrame, codes: Mapping[str, Mapping[str, int]], missing: int = -1) -> DataFrame:
+def fit_first_appearance(df: DataFrame, columns: Sequence[str], order: str) -> Codes:
+    """Codes of each column's levels in order of first appearance along ascending ``order``."""
+    pairs = [F.struct(F.lit(c).alias("column"), col(c).cast("string").alias("level")) for c in columns]
+    long = df.select(col(order).alias("__o"), F.inline(F.array(*pairs))).filter(F.col("level").isNotNull())
+    return _number(long.groupBy("column", "level").agg(F.min("__o").alias("first")), "first")
+
+
+def apply_codes(df: DataFrame, codes: Codes, columns: Sequence[str], missing: int | None = -1) -> DataFrame:
     """Replace columns by fitted integer codes; NULL or unseen values get ``missing``."""
-    return df.select(
-        *[F.coalesce(_code_map(f, codes[f]), F.lit(missing)).alias(f) if f in codes else col(f) for f in df.columns]
+    if isinstance(codes, DataFrame):
+        coded = df
+        for i, c in enumerate(columns):
+            own = codes.filter(F.col("column") == c).select(F.col("level").alias(f"__l{i}"), F.col("code").alias(f"__c{i}"))
+            coded = coded.join(own, col(c).cast("string") == F.col(f"__l{i}"), "left")
+        code = {c: F.col(f"__c{i}").cast("int") for i, c in enumerate(columns)}
+    else:
+        coded, code = df, {c: _code_map(c, codes.get(c, {})) for c in columns}
+    return coded.select(
+        *[F.coalesce(code[f], F.lit(missing).cast("int")).alias(f) if f in code else col(f) for f in df.columns]
     )
 
 
 def factorize(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
     """Replace each column by integer codes in order of first appearance
     along ascending ``order``; NULL gets -1."""
-    codes = fit_first_appearance(df, columns, order)
-    return df.select(
-        *[F.coalesce(_code_map(f, codes[f]), F.lit(-1)).alias(f) if f in codes else col(f) for f in df.columns]
-    )
+    return apply_codes(df, fit_first_appearance(df, columns, order), columns)
 
 
 def label_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Codes by binary sort order of the distinct non-null values; NULL stays NULL."""
-    levels = fit_levels(df, columns)
-    codes = {c: {v: i for i, v in enumerate(lv)} for c, lv in levels.items()}
-    return df.select(*[_code_map(f, codes[f]).alias(f) if f in codes else col(f) for f in df.columns])
+    return apply_codes(df, _number(level_rows(df, columns).filter(F.col("level").isNotNull()), "level"), columns, None)
 
 
 def recode(c: str | Column, mapping: Mapping[str, str], pass_through: bool = True) -> Column:

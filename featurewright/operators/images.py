@@ -29,13 +29,6 @@ def resize_nearest(pixels: Column, h: int, w: int, out_h: int, out_w: int) -> Co
         pixels, (F.floor(F.floor(i / out_w) * h / out_h) * w + F.floor((i % out_w) * w / out_w) + 1).cast("int")))
 
 
-def center_crop(pixels: Column, h: int, w: int, t: int) -> Column:
-    """Centre t x t crop, offset floor((h - t) / 2)."""
-    oy, ox = (h - t) // 2, (w - t) // 2
-    idx = F.sequence(F.lit(0), F.lit(t * t - 1))
-    return F.transform(idx, lambda i: F.element_at(pixels, ((F.floor(i / t) + oy) * w + (i % t) + ox + 1).cast("int")))
-
-
 def resize_crop(pixels: Column, h: int, w: int, size: int, crop: int) -> Column:
     """Nearest-neighbour resize to size x size and centre crop to crop x crop,
     as one index map (output (r, c) reads the resized pixel (r + o, c + o))."""

@@ -11,7 +11,8 @@ from featurewright.functions.columns import as_col, col
 from featurewright.operators.ranking import prefix_sum
 
 
-def exact_auc(df: DataFrame, score: str, label: str, group_by: Sequence[str] = ()) -> DataFrame:
+def exact_auc(df: DataFrame, score: str, label: str, group_by: Sequence[str] = (),
+              groups: DataFrame | None = None) -> DataFrame:
     """Exact ROC AUC per group, ties counting one half.
 
     Rows with a NULL score or label are left out. Positives and negatives are
@@ -20,6 +21,7 @@ def exact_auc(df: DataFrame, score: str, label: str, group_by: Sequence[str] = (
     ``AUC = sum(pos * (neg_below + neg / 2)) / (P * N)``. All partial sums are
     integers or halves, so the result is exact up to the final division.
     Output: group columns, ``n``, ``positives``, ``auc`` (NULL with one class).
+    Each row of ``groups`` gets a row, with ``n`` 0 if nothing can be scored.
     """
     g = list(group_by)
     base = df.filter(col(score).isNotNull() & col(label).isNotNull())
@@ -36,16 +38,9 @@ def exact_auc(df: DataFrame, score: str, label: str, group_by: Sequence[str] = (
     )
     auc = F.when((F.col("positives") > 0) & (F.col("__N") > 0),
                  F.col("__U") / (F.col("positives").cast("double") * F.col("__N").cast("double")))
-    return agg.select(*g, F.col("n").cast("long").alias("n"), F.col("positives").cast("long").alias("positives"),
-                      auc.alias("auc"))
-
-
-def accuracy(df: DataFrame, label: str, prediction: str, group_by: Sequence[str] = ()) -> DataFrame:
-    """Share of rows whose prediction equals the label."""
-    return df.groupBy(*group_by).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg((col(label) == col(prediction)).cast("double")).alias("accuracy"),
-    )
+    found = agg.select(*g, F.col("n").cast("long").alias("n"), F.col("positives").cast("long").alias("positives"),
+                       auc.alias("auc"))
+    return found if groups is None else groups.join(found, g, "left").fillna(0, ["n", "positives"])
 
 
 def rmsle(df: DataFrame, prediction: str | Column, target: str | Column, group_by: Sequence[str] = ()) -> DataFrame:

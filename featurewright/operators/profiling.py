@@ -75,11 +75,6 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in exclude]
 
 
-def crosstab_counts(df: DataFrame, row: str, column: str, levels: Sequence) -> DataFrame:
-    """Zero-filled two-way counts with a fixed list of column levels."""
-    return df.groupBy(row).pivot(column, list(levels)).count().na.fill(0)
-
-
 def facet_histogram(df: DataFrame, facet: str, value: str, bins: int = 20) -> DataFrame:
     """Equal-width histogram per facet: left-closed bins, the last also closed
     at the maximum; every bin present; a constant facet gives one bin."""

@@ -14,16 +14,23 @@ from featurewright.functions.columns import as_col, col
 TOKEN_PATTERN = r"(?U)[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}\s]"
 
 
+def lower_simple(text: Column) -> Column:
+    """Lower case letter by letter (Unicode simple mapping).
+
+    ``lower`` alone turns a dotted capital I into two characters and picks the Greek final
+    sigma by its place in the word."""
+    return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
+
+
 def tokens(text: str | Column, stop_words: Iterable[str] = ()) -> Column:
     """Lower-cased word and punctuation tokens in text order, stop words removed
     (repeats kept); a NULL text gives an empty array."""
-    found = F.regexp_extract_all(F.lower(as_col(text)), F.lit(TOKEN_PATTERN), 0)
+    found = F.regexp_extract_all(lower_simple(as_col(text)), F.lit(TOKEN_PATTERN), 0)
     found = F.coalesce(found, F.array().cast("array<string>"))
     stop = sorted(set(stop_words))
     if not stop:
         return found
-    stop_arr = F.array(*[F.lit(w) for w in stop])
-    return F.filter(found, lambda t: ~F.array_contains(stop_arr, t))
+    return F.filter(found, lambda t: ~t.isin(stop))
 
 
 def term_counts(docs: DataFrame, keys: Sequence[str], token_col: str = "tokens",

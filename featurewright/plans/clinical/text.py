@@ -6,7 +6,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml.classification import LinearSVC, OneVsRest
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, IDF, Normalizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, ElementwiseProduct, IDF, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +16,12 @@ from featurewright.functions.stopwords import ENGLISH_STOP_WORDS
 from featurewright.operators.text import restrict_to_vocabulary, term_counts, tfidf, tokens
 from featurewright.session import materialize, new_run_dir
 from featurewright.sources.csv import write_csv
-from featurewright.sources.tables import read_table
+from featurewright.sources.tables import read_table, table_path
 
 HEADER = "ID,Text"
 DELIM = "||"
+TEXT_SCHEMA = "source string, line string"
+VARIANT_SCHEMA = "ID long, Gene string, Variation string, Class long, split string"
 SPLITS = {"training_text": "train", "test_text": "test"}
 KEYS = ["split", "ID"]
 
@@ -104,13 +106,13 @@ def clinical_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_clinical(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Validate and write clean text and variant tables keyed by (split, ID),
     with a quarantine of bad rows and their reasons; returns row counts."""
-    lines = parsed_lines(read_table(spark, data_dir, "clinical_texts"))
+    lines = parsed_lines(spark.read.schema(TEXT_SCHEMA).parquet(table_path(data_dir, "clinical_texts")))
     dup = lines.filter(F.col("reason").isNull()).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
     texts = lines.join(dup.select(*KEYS, F.lit(True).alias("__dup")), KEYS, "left").select(
         "split", "ID", "Text", "line",
         F.coalesce(F.col("reason"), F.when(F.col("__dup"), F.lit("duplicate_id"))).alias("reason"))
     texts = materialize(texts)
-    variants = read_table(spark, data_dir, "clinical_variants")
+    variants = spark.read.schema(VARIANT_SCHEMA).parquet(table_path(data_dir, "clinical_variants"))
     vdup = variants.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
     variants = variants.join(vdup.select(*KEYS, F.lit(True).alias("__dup")), KEYS, "left").select(
         *[col(c) for c in variants.columns],
@@ -147,13 +149,18 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("*", tokens(col("Text"), ENGLISH_STOP_WORDS).alias("tokens"))
 
 
+def fit_vocabulary(rows: DataFrame) -> CountVectorizerModel:
+    """All terms of the ``tokens`` column, whatever their number."""
+    return CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=2**31 - 1, minDF=1.0).fit(rows)
+
+
 def fit_text_model(fit_rows: DataFrame, reg_param: float = 1e-3):
     """TF-IDF (smoothed, unit length) and a one-vs-rest linear SVM fitted on ``fit_rows``.
 
-    The vocabulary is capped at 2^18 terms, which bounds the fitted state
-    that reaches the driver.
+    Every term of the fitted texts counts. A linear model has a weight for each
+    term and class, so the driver needs room for those and for the vocabulary.
     """
-    cv = CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=1 << 18, minDF=1.0).fit(fit_rows)
+    cv = fit_vocabulary(fit_rows)
     counted = cv.transform(fit_rows)
     idf_model = IDF(inputCol="tf", outputCol="__idf_unused").fit(counted)
     scale = ElementwiseProduct(inputCol="tf", outputCol="tfidf_raw",

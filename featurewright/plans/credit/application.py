@@ -7,14 +7,12 @@ three junk categories first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurewright.functions.columns import (
-    arr_kurtosis,
     arr_mean,
     arr_prod,
-    arr_std,
     arr_sum,
     col,
     count_nulls,
@@ -239,8 +237,7 @@ def application_category_indicators(spark: SparkSession, data_dir: str) -> DataF
     """Long-form one-hot indicators of every categorical application column."""
     kept = kept_applications(load_applications(spark, data_dir))
     cats = string_columns(kept, exclude=BINARY_FIELDS)
-    levels = fit_levels(kept, cats, with_null=True)
-    return one_hot_long(kept, ["SK_ID_CURR"], levels)
+    return one_hot_long(kept, ["SK_ID_CURR"], cats)
 
 
 def application_features(apps: DataFrame, nan_as_category: bool = False) -> DataFrame:
@@ -257,7 +254,7 @@ def application_features(apps: DataFrame, nan_as_category: bool = False) -> Data
     levels = fit_levels(cleaned, string_columns(cleaned, exclude=BINARY_FIELDS), with_null=nan_as_category)
     flagged = cleaned.select("*", *class_flags())
     feats = with_ratio_features(with_row_statistics(flagged))
-    encoded, _ = one_hot(apply_codes(feats, codes), levels)
+    encoded, _ = one_hot(apply_codes(feats, codes, BINARY_FIELDS), levels)
     return encoded.drop(*DROPPED_DOC_FLAGS)
 
 
@@ -367,18 +364,8 @@ def ext_source_auc(spark: SparkSession, data_dir: str) -> DataFrame:
         "TARGET",
         F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), col(c).alias("value")) for c in EXT_SOURCES])),
     )
-    return exact_auc(long, "value", "TARGET", ["feature"])
-
-
-def neighbour_window_labels(rows: DataFrame) -> DataFrame:
-    """Reference form of :func:`with_neighbour_labels` using lead/lag windows
-    (fine when no single person holds a large share of the rows)."""
-    w = Window.partitionBy(*IDENTITY_KEYS).orderBy("DAYS_BIRTH", "SK_ID_CURR")
-    return rows.select(
-        "*",
-        F.lead("TARGET").over(w).cast("double").alias("prev_TARGET"),
-        F.lag("TARGET").over(w).cast("double").alias("succ_TARGET"),
-    )
+    names = spark.createDataFrame([(c,) for c in EXT_SOURCES], "feature string")
+    return exact_auc(long, "value", "TARGET", ["feature"], names)
 
 
 def application_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from featurewright.functions.columns import col
 from featurewright.operators.images import mirror_lr, normalize, resize_crop as resize_crop_pixels, resize_nearest, scaled
 from featurewright.operators.metrics import binary_cross_entropy, cross_entropy, mean_squared, softmax, top_k_indices
+from featurewright.operators.ranking import dense_index_of_keys
+from featurewright.operators.softmax import Training, save_weights, score, train_softmax
 from featurewright.session import materialize
 from featurewright.sources.csv import write_csv
+from featurewright.sources.images import scan_manifest_images
 from featurewright.sources.tables import read_table
 
 # Channel statistics of the first (red) channel used by common pretrained image models.
@@ -60,18 +63,19 @@ def batch_score(scores: DataFrame, temperature: float = 10.0) -> DataFrame:
                          F.element_at(top_k_indices(probs, 1), 1).cast("int").alias("predicted"))
 
 
-def class_index_roundtrip(labelled: DataFrame) -> DataFrame:
-    """Class names indexed in binary string order and argmax indexes mapped back."""
-    names = [r[0] for r in labelled.select(col("label").cast("string")).distinct().collect()]
-    names = sorted(names, key=lambda s: s.encode("utf-8"))
-    to_idx = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
-    arr = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
-    pred = F.element_at(top_k_indices(col("scores"), 1), 1)
-    name = col("label").cast("string")
-    return labelled.select(
-        "vec_id", name.alias("class_name"), F.element_at(to_idx, name).cast("int").alias("class_index"),
-        pred.cast("int").alias("predicted_index"),
-        F.when((pred >= 0) & (pred < len(names)), F.element_at(arr, pred + 1)).alias("predicted_name"))
+def class_index_roundtrip(scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """Class names indexed in binary string order and argmax indexes mapped back.
+
+    The classes are the distinct values of ``labels.label``. They are numbered and joined as
+    a table, so their number does not matter."""
+    names = dense_index_of_keys(labels.filter("label is not null").select(col("label").cast("string").alias("name")), ["name"])
+    names = materialize(names.select("name", F.col("index").cast("int").alias("index")))
+    own = names.select(F.col("name").alias("class_name"), F.col("index").alias("class_index"))
+    guessed = names.select(F.col("name").alias("predicted_name"), F.col("index").alias("predicted_index"))
+    best = F.element_at(top_k_indices(col("scores"), 1), 1).cast("int")
+    rows = scores.select("vec_id", col("label").cast("string").alias("class_name"), best.alias("predicted_index"))
+    return rows.join(own, "class_name").join(guessed, "predicted_index", "left").select(
+        "vec_id", "class_name", "class_index", "predicted_index", "predicted_name")
 
 
 def resize_crop(images: DataFrame, h: int, w: int, size: int = 16, crop: int = 12) -> DataFrame:
@@ -181,37 +185,42 @@ def save_and_reload(train: DataFrame, valid: DataFrame, path: str) -> DataFrame:
                     ((F.col("original") == F.col("reloaded")) & (F.col("p1") == F.col("p2"))).alias("equal"))
 
 
-def image_top3_job(spark: SparkSession, manifest: DataFrame, folder: str, out_dir: str, side: int,
-                   regs=(0.003, 0.01, 0.03)) -> DataFrame:
-    """Whole image job: scan the images a manifest (img_name, label, split)
-    names, resize and normalise them, fit softmax classifiers on train images,
-    keep the one with the best valid top-3 accuracy, write its training
-    history and a headered CSV img_name,label of each test image's three best
-    classes."""
-    from featurewright.sources.images import scan_manifest_images
+def prepared_images(images: DataFrame, side: int) -> DataFrame:
+    """``img_name, split, label, features`` of square images, resized, normalised and materialised."""
+    features = normalize(resize_nearest(col("pixels"), side, side, side, side), CHANNEL_MEAN, CHANNEL_STD)
+    return materialize(images.select("img_name", "split", col("label").cast("int").alias("label"), features.alias("features")))
+
+
+def train_images(prepared: DataFrame, side: int, out_dir: str, classes: int = 10, epochs: int = 20) -> Training:
+    """Train epoch by epoch; write the history as CSV and the best epoch's model."""
+    spark = prepared.sparkSession
+    training = train_softmax(prepared, side * side, classes, epochs)
+    write_csv(history_table(spark, training).coalesce(1), f"{out_dir}/history", header=True)
+    save_weights(spark, training.weights, f"{out_dir}/model")
+    return training
+
 
+def history_table(spark: SparkSession, training: Training) -> DataFrame:
+    return spark.createDataFrame(
+        training.history,
+        "epoch int, train_loss double, val_loss double, train_acc double, val_acc double, best boolean")
+
+
+def image_training_history(images: DataFrame, side: int, out_dir: str) -> DataFrame:
+    """Loss and accuracy on train and valid images after each epoch."""
+    return history_table(images.sparkSession, train_images(prepared_images(images, side), side, out_dir))
+
+
+def image_top3_job(spark: SparkSession, manifest: DataFrame, folder: str, out_dir: str, side: int) -> DataFrame:
+    """Whole image job: scan the images a manifest (img_name, label, split)
+    names, resize and normalise them, train a softmax classifier on the train
+    images, keep the epoch that does best on the valid ones, and write its
+    training history and a headered CSV img_name,label of each test image's
+    three best classes."""
     scanned = scan_manifest_images(spark, manifest.select("img_name", "label"), folder)
-    scanned = scanned.join(manifest.select("img_name", "split"), "img_name")
-    prepared = scanned.select("img_name", "split", col("label").cast("int").alias("label"),
-                              normalize(resize_nearest(col("pixels"), side, side, side, side),
-                                        CHANNEL_MEAN, CHANNEL_STD).alias("features"))
-    prepared = materialize(prepared.withColumnRenamed("img_name", "vec_id"))
-    train = prepared.filter(col("split") == "train")
-    valid = prepared.filter(col("split") == "valid")
-    best = None
-    history = []
-    for reg in regs:
-        model = softmax_classifier(train, reg, l1_ratio=1.0)
-        scored = score_softmax(model, valid).join(valid.select("vec_id", "label"), "vec_id")
-        acc = scored.agg(F.avg(F.array_contains(top_k_indices(col("probabilities"), 3), col("label")).cast("double"))).first()[0]
-        history += [(float(reg), i, float(v), float(acc or 0.0)) for i, v in enumerate(model.summary.objectiveHistory)]
-        if best is None or (acc or 0.0) > best[0]:
-            best = (acc or 0.0, model)
-    hist = spark.createDataFrame(history, "reg double, iteration int, loss double, valid_top3 double")
-    write_csv(hist.coalesce(1), f"{out_dir}/history", header=True)
-    test = prepared.filter(col("split") == "test")
-    out = score_softmax(best[1], test).select(F.col("vec_id").alias("img_name"),
-                                              top_k_names(col("probabilities"), 3).alias("label"))
-    out = materialize(out)
+    prepared = prepared_images(scanned.join(manifest.select("img_name", "split"), "img_name"), side)
+    training = train_images(prepared, side, out_dir)
+    scored = score(prepared.filter(col("split") == "test"), training.weights, "img_name")
+    out = materialize(scored.select("img_name", top_k_names(col("probabilities"), 3).alias("label")))
     write_csv(out, f"{out_dir}/submission", header=True)
     return out

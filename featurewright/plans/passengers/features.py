@@ -134,7 +134,7 @@ def passenger_binning(spark: SparkSession, data_dir: str) -> DataFrame:
     if m is None or m == M:
         width_bin = F.lit(None).cast("int")
     else:
-        edges = [m + i * (M - m) / 5 for i in range(6)]
+        edges = [m + i * (M - m) / 5 for i in range(5)] + [M]
         width_bin = bin_right_closed("Age", edges, include_lowest=True)
     return p.select(
         KEY, bin_right_closed("Age", AGE_EDGES).alias("age_band"), width_bin.alias("age_width_bin"),

@@ -3,6 +3,7 @@ trees, their repeated-holdout comparison and the end-to-end survival job."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,7 +11,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurewright.functions.columns import col, md5_bucket
+from featurewright.functions.columns import col
 from featurewright.operators.knn import knn_vote
 from featurewright.operators.models import (
     RandomFourierFeatures,
@@ -22,6 +23,7 @@ from featurewright.operators.models import (
     positive_probability,
     random_forest,
 )
+from featurewright.operators.ranking import global_index
 from featurewright.plans.passengers.features import (
     KEY,
     LABEL,
@@ -98,10 +100,19 @@ def repeated_holdout(df: DataFrame, models: list[Candidate], repeats: int = 10,
     """Mean accuracy over seeded 80/20 holdouts; every model sees the same split."""
     feats = _feature_names(df)
     labelled = materialize(df.filter(col(LABEL).isNotNull()))
+    test_size = math.ceil(0.2 * labelled.count())
+
+    def split(i):
+        # The holdout is the first fifth in the order of a hash of repeat and passenger.
+        order = F.md5(F.concat(F.lit(f"{i}:"), col(KEY).cast("string")))
+        return materialize(global_index(labelled.select("*", order.alias("__order")), ["__order", KEY], "__place"))
+
+    splits = [split(i) for i in range(repeats)]
+
     def score(task):
         i, m = task
-        hold = md5_bucket(i, col(KEY), 5) == 0
-        train, test = labelled.filter(~hold), labelled.filter(hold)
+        hold = col("__place") < test_size
+        train, test = (splits[i].filter(part).drop("__order", "__place") for part in (~hold, hold))
         pred = m.fit_predict(train, test, feats)
         acc = test.join(pred, KEY).agg(
             F.count(F.lit(1)).alias("test_rows"),
@@ -115,7 +126,7 @@ def repeated_holdout(df: DataFrame, models: list[Candidate], repeats: int = 10,
         rows = list(pool.map(score, tasks))
     spark = df.sparkSession
     per = spark.createDataFrame(rows, "model string, repeat int, test_rows bigint, accuracy double")
-    mean = per.groupBy("model").agg(F.lit(None).cast("int").alias("repeat"), F.sum("test_rows").alias("test_rows"),
+    mean = per.groupBy("model").agg(F.lit(None).cast("int").alias("repeat"), F.max("test_rows").alias("test_rows"),
                                     F.avg("accuracy").alias("accuracy"))
     return per.unionByName(mean.select("model", "repeat", F.col("test_rows").cast("long"), "accuracy"))
 

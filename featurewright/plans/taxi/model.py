@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import GBTRegressor
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,36 +26,76 @@ NON_FEATURES = {
 }
 
 
-def duration_model(max_iter: int = 30, step: float = 0.5, depth: int = 6, seed: int = 0) -> GBTRegressor:
-    """Squared-error boosting with row and column sampling; stops when the
-    holdout error stops improving (``validationTol``)."""
-    return GBTRegressor(maxIter=max_iter, stepSize=step, maxDepth=depth, subsamplingRate=0.9,
-                        featureSubsetStrategy="0.9", seed=seed, lossType="squared",
-                        validationIndicatorCol="is_holdout", validationTol=0.001, labelCol="log_duration")
+MAX_ROUNDS = 30
+#: Rounds without a new lowest holdout error after which fitting stops.
+PATIENCE = 2
 
 
-def duration_job(trips: DataFrame, routes: DataFrame, out_dir: str) -> DataFrame:
+def duration_model(rounds: int = MAX_ROUNDS, step: float = 0.5, depth: int = 6, seed: int = 0) -> GBTRegressor:
+    """Squared-error boosting with row and column sampling. Equal settings give equal trees,
+    so a model of fewer rounds is the beginning of a longer one."""
+    return GBTRegressor(maxIter=rounds, stepSize=step, maxDepth=depth, subsamplingRate=0.9,
+                        featureSubsetStrategy="0.9", seed=seed, lossType="squared", labelCol="log_duration")
+
+
+def stopping_round(errors: Sequence[float], patience: int = PATIENCE) -> tuple[int, int]:
+    """(best round, last round fitted), both from 1, given the holdout error after each round."""
+    best = 0
+    for i, error in enumerate(errors):
+        if error < errors[best]:
+            best = i
+        if i - best == patience:
+            return best + 1, i + 1
+    return best + 1, len(errors)
+
+
+def fit_duration(table: DataFrame) -> tuple[GBTRegressionModel, list[tuple[int, float, float, bool]]]:
+    """The model of the round with the lowest holdout error, and (round, train_rmse, valid_rmse,
+    best) for every round up to the one where fitting stops."""
+    train = table.filter(col(TARGET).isNotNull())
+    fitted, holdout = train.filter(~F.col("is_holdout")), train.filter("is_holdout")
+    longest = duration_model().fit(fitted)
+    errors = [[math.sqrt(e) for e in longest.evaluateEachIteration(part, "squared")] for part in (fitted, holdout)]
+    best, last = stopping_round(errors[1])
+    history = [(i + 1, errors[0][i], errors[1][i], i + 1 == best) for i in range(last)]
+    return (longest if best == MAX_ROUNDS else duration_model(best).fit(fitted)), history
+
+
+def model_table(trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """Id, label, holdout mark and feature vector of every trip, materialised."""
     feats_df = trip_features(trips, routes).select("*", F.col("store_and_fwd").cast("int").alias("store_and_fwd_i"))
     features = [c for c in feats_df.columns if c not in NON_FEATURES and c != "store_and_fwd"]
-    table = materialize(assemble(
+    return materialize(assemble(
         feats_df.select("*", F.log1p(col(TARGET).cast("double")).alias("log_duration"),
                         (md5_bucket(1001, col(KEY), 5) == 0).alias("is_holdout")),
         features, [KEY, TARGET, "log_duration", "is_holdout"]))
-    train = table.filter(col(TARGET).isNotNull())
-    model = duration_model().fit(train)
+
+
+def duration_job(trips: DataFrame, routes: DataFrame, out_dir: str) -> DataFrame:
+    """Fit, report the holdout error beside that of predicting the mean, and score the test trips."""
+    table = model_table(trips, routes)
+    model, _ = fit_duration(table)
     scored = model.transform(table)
+    train = table.filter(col(TARGET).isNotNull())
+    mean = train.filter(~F.col("is_holdout")).agg(F.avg("log_duration")).first()[0]
     holdout = scored.filter(col(TARGET).isNotNull() & F.col("is_holdout"))
-    report = rmsle(holdout.select(F.expm1("prediction").alias("pred"), col(TARGET)), "pred", TARGET)
-    baseline = train.filter(~F.col("is_holdout")).agg(F.avg("log_duration")).first()[0]
-    report = report.select(F.lit("holdout").alias("part"), "trips", "rmsle",
-                           F.lit(baseline).alias("train_mean_log_duration"))
-    write_csv(report.coalesce(1), f"{out_dir}/holdout_rmsle", header=True)
-    pred = scored.filter(col(TARGET).isNull()).select(KEY, F.expm1("prediction").alias(TARGET))
-    pred = materialize(pred)
+    predictions = {"model": F.expm1("prediction"), "mean": F.expm1(F.lit(mean))}
+    report = [rmsle(holdout.select(p.alias("pred"), col(TARGET)), "pred", TARGET).select(F.lit(name).alias("prediction"), "trips", "rmsle")
+              for name, p in predictions.items()]
+    write_csv(report[0].unionByName(report[1]).coalesce(1), f"{out_dir}/holdout_rmsle", header=True)
+    pred = materialize(scored.filter(col(TARGET).isNull()).select(KEY, F.expm1("prediction").alias(TARGET)))
     write_csv(pred, f"{out_dir}/submission", header=True)
     return pred
 
 
+def taxi_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error on fitted and holdout trips after every boosting round; saves the best round's model."""
+    table = model_table(load_trips(spark, data_dir), read_table(spark, data_dir, "taxi_routes"))
+    model, history = fit_duration(table)
+    model.save(f"{new_run_dir(spark, 'taxi_training_history')}/model")
+    return spark.createDataFrame(history, "round int, train_rmse double, valid_rmse double, best boolean")
+
+
 def taxi_duration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole taxi job: features, boosted trees on log duration with a 20%
     holdout, test predictions written as a headered CSV id,trip_duration."""

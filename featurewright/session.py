@@ -14,21 +14,28 @@ def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
+def shared_dir(spark: SparkSession) -> str | None:
+    """The folder for intermediate data that driver and executors share, if one is set."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def output_root(spark: SparkSession) -> str:
     """Shared folder for job outputs.
 
-    Taken from ``featurewright.output.dir`` when set, else a subfolder of the
-    cluster's ``spark.checkpoint.dir``, else of the SQL warehouse directory.
-    All three are cluster-wide locations, never a machine-local temp folder.
+    Taken from ``featurewright.output.dir`` when set, else a subfolder of the cluster's
+    checkpoint folder. Only a local session, whose tasks share the driver's disk, may do
+    without either; it writes to its SQL warehouse folder.
     """
-    conf = spark.conf
-    explicit = conf.get(OUTPUT_DIR_KEY, None)
+    explicit = spark.conf.get(OUTPUT_DIR_KEY, None)
     if explicit:
         return explicit
-    ckpt = conf.get("spark.checkpoint.dir", None)
-    if ckpt:
-        return _join(ckpt, "featurewright-output")
-    return _join(conf.get("spark.sql.warehouse.dir"), "featurewright-output")
+    shared = shared_dir(spark)
+    if not shared:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"set {OUTPUT_DIR_KEY} or spark.checkpoint.dir to a folder that all machines share")
+        shared = spark.conf.get("spark.sql.warehouse.dir")
+    return _join(shared, "featurewright-output")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -48,11 +55,10 @@ def materialize(df: DataFrame) -> DataFrame:
     otherwise falls back to a memory-and-disk persist.
     """
     spark = df.sparkSession
-    ckpt = spark.conf.get("spark.checkpoint.dir", None)
-    if ckpt:
-        sc = spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(ckpt)
+    shared = shared_dir(spark)
+    if shared:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(shared)
         return df.checkpoint(eager=True)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()

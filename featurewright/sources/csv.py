@@ -24,7 +24,3 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, header:
     else:
         reader = reader.option("inferSchema", True)
     return reader.csv(path)
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import re
 import zipfile
 from collections.abc import Iterator
 
@@ -51,7 +52,7 @@ def scan_labelled_folders(spark: SparkSession, root: str) -> DataFrame:
     """root/split/label/file images (label = parent folder name) plus
     root/split/file images without a label."""
     files = scan_images(spark, root, recursive=True)
-    prefix = root.rstrip("/") + "/"
+    prefix = re.sub(r"^\w+:/+", "/", root).rstrip("/") + "/"
     rel = F.expr(f"substr(origin, instr(origin, '{prefix}') + {len(prefix)})")
     parts = F.split(rel, "/")
     return files.select(

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featurewright.functions.stopwords import ENGLISH_STOP_WORDS
+from featurewright.operators.text import tokens
 from featurewright.plans.clinical import text as C
 from featurewright.sql import reference_sql
 from tests.oracle import assert_same
@@ -73,3 +74,15 @@ def test_classifier_predicts_each_test_variant(spark, sf01):
     classes = {r["Class"] for r in v.filter("split = 'train' AND Class IS NOT NULL").select("Class").distinct().collect()}
     assert sorted(r["ID"] for r in pred) == test_ids
     assert all(r["Class"] in classes for r in pred)
+
+
+def test_letters_are_lowered_one_by_one(spark):
+    # Made-up words: a dotted capital I, and a capital sigma at the end of a word.
+    row = spark.createDataFrame([("İX ΟΔΟΣ",)], "Text string").select(tokens("Text").alias("t")).first()
+    assert row["t"] == ["ix", "οδοσ"]
+
+
+def test_vocabulary_keeps_every_term(spark):
+    terms = spark.range(0, 2**18 + 100, 1000).select(
+        F.transform(F.sequence("id", F.least(F.col("id") + 999, F.lit(2**18 + 99))), lambda i: i.cast("string")).alias("tokens"))
+    assert len(C.fit_vocabulary(terms).vocabulary) == 2**18 + 100

@@ -72,3 +72,17 @@ def test_passenger_knn_matches_brute_force(spark, sf01):
     want = brute_knn(train, test, 3)
     got = {r["PassengerId"]: (r["Survived"], list(r["neighbours"])) for r in M.passenger_knn(spark, sf01).collect()}
     assert got == want
+
+
+def test_holdout_is_a_fifth_rounded_up(spark):
+    rows = spark.createDataFrame([(i, i % 2, float(i % 3)) for i in range(64)], "PassengerId long, Survived int, size double")
+    seen = []
+
+    def always_one(train, test, features):
+        seen.append((train.count(), {r["PassengerId"] for r in test.collect()}))
+        return test.select("PassengerId", F.lit(1).alias("prediction"))
+
+    scores = M.repeated_holdout(rows, [M.Candidate("one", always_one)], repeats=3, parallelism=1)
+    assert [r["test_rows"] for r in scores.collect()] == [13] * 4
+    assert [(n, len(held_out)) for n, held_out in seen] == [(51, 13)] * 3
+    assert seen[0][1] != seen[1][1]

@@ -1,8 +1,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from featurewright.plans.taxi import features as T
+from featurewright.plans.taxi.model import MAX_ROUNDS, PATIENCE, stopping_round, taxi_training_history
 from featurewright.sql import reference_sql
 from featurewright.streaming import trips as S
 from tests.oracle import assert_same
@@ -103,3 +105,27 @@ def test_duration_job_predicts_each_test_trip_once(spark, sf01):
     test_ids = {r["id"] for r in T.load_trips(spark, sf01).filter("trip_duration IS NULL").select("id").collect()}
     assert sorted(r["id"] for r in pred) == sorted(test_ids)
     assert all(math.isfinite(r["trip_duration"]) and r["trip_duration"] > -1 for r in pred)
+
+
+def test_fitting_stops_after_two_rounds_without_gain():
+    assert stopping_round([5.0, 4.0, 4.5, 3.0, 3.0, 3.1, 1.0]) == (4, 6)
+    assert stopping_round([3.0, 2.0, 1.0]) == (3, 3)
+
+
+def test_hours_ignore_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # This hour does not exist in New York, where clocks went forward.
+        hour = spark.sql("select timestamp_ntz'2016-03-13 02:30:00' as t").select(S.hour_of(F.col("t")).cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert hour == "2016-03-13 02:00:00"
+
+
+def test_training_history_ends_two_rounds_after_the_best(spark, sf01):
+    rows = taxi_training_history(spark, sf01).orderBy("round").collect()
+    best = [r["round"] for r in rows if r["best"]]
+    assert [r["round"] for r in rows] == list(range(1, len(rows) + 1))
+    assert len(best) == 1 and len(rows) == min(best[0] + PATIENCE, MAX_ROUNDS)
+    assert rows[best[0] - 1]["valid_rmse"] == min(r["valid_rmse"] for r in rows)
