@@ -8,6 +8,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+#: Texts turned into Python objects at a time; Spark's own batches can hold thousands of long ones.
+ROWS = 500
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, which bounds a worker's memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """The column's texts as UTF-8 bytes; a null becomes an empty text."""
     return column.cast(pa.large_binary()).fill_null(b"").to_pylist()
@@ -33,7 +44,7 @@ def add_per_text(
     staged = df.select(*[df[f"`{c}`"] for c in keep], df[f"`{text}`"].cast("string").alias("__text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             columns = {keep[i]: batch.column(i) for i in range(n_keep)}
             yield pa.RecordBatch.from_pydict({**columns, **compute(batch.column(n_keep))})
 
