@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import count
 from math import inf, log
 
 import numpy as np
@@ -127,17 +128,22 @@ class Pieces:
         """The n best segmentations, best first, by A* from the end of the run.
 
         The Viterbi score up to a position is exactly what the rest of a path can still gain,
-        so paths come off the heap in order of their full score.
+        so paths come off the heap in order of their full score. The n best need no position
+        more than n times, which keeps long runs with many equal segmentations cheap.
         """
         scores = self.forward(run)[0]
         ending: list[list[tuple[int, float]]] = [[] for _ in scores]
         for start in range(len(run)):
             for end, score in self.edges(run, start):
                 ending[end].append((start, score))
-        heap = [(-scores[-1], len(run), 0.0, (len(run), None))]
-        found = []
+        order = count()  # Decides between equal scores, so that whole paths are never compared.
+        heap = [(-scores[-1], len(run), next(order), 0.0, (len(run), None))]
+        found, taken = [], [0] * len(scores)
         while heap and len(found) < n:
-            _, at, gained, path = heappop(heap)
+            _, at, _, gained, path = heappop(heap)
+            taken[at] += 1
+            if taken[at] > n:
+                continue
             if at == 0:
                 cuts = []
                 while path:
@@ -146,7 +152,7 @@ class Pieces:
                 found.append((gained, self.spell(run, cuts)))
                 continue
             for start, score in ending[at]:
-                heappush(heap, (-(gained + score + scores[start]), start, gained + score, (start, path)))
+                heappush(heap, (-(gained + score + scores[start]), start, next(order), gained + score, (start, path)))
         return found
 
     def segment(self, text: str, n: int) -> list[tuple[float, bytes]]:
