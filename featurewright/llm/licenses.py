@@ -31,7 +31,9 @@ NOTICE_PHRASES = {
     "all rights reserved": "proprietary",
 }
 TAG_PHRASE = "spdx license identifier"
-TAG = re.compile(r"spdx-license-identifier\s*:\s*([^\n]*)", re.IGNORECASE)
+#: A tag with the rest of its line, up to the next tag.
+TAG = re.compile(r"spdx-license-identifier\s*:\s*(.*?)(?=spdx-license-identifier\s*:|\n|\Z)", re.IGNORECASE)
+TOKEN = re.compile(r"\s*([()]|\w[\w.+:-]*)")
 
 #: How far each licence family restricts reuse: 0 not at all, 1 forbids it.
 RESTRICTION = {
@@ -99,6 +101,40 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
     return values[0]
 
 
+def leading_expression(text: str) -> str:
+    """The longest licence expression at the start of ``text``, or all of it if there is none.
+
+    In running text, a small-letter word after ``or``, ``and`` or ``with`` only counts if it is
+    a known licence or is not a plain word: ``MIT and the code`` names one licence.
+    """
+    whole = text.strip(" \t\r*/#->").rstrip(".")
+    if evaluate(whole):
+        return whole
+    at = end = depth = 0
+    operand_next, prose = True, False
+    while token := TOKEN.match(text, at):
+        word = token[1].rstrip(".:-")
+        operator = word.lower() in PRECEDENCE
+        if word == "(" and operand_next:
+            depth += 1
+        elif word == ")" and not operand_next and depth:
+            depth -= 1
+        elif operator and not operand_next:
+            operand_next, prose = True, word.islower()
+        elif operand_next and not operator and word != ")":
+            if prose and word.isalpha() and word.islower() and family(word) not in RESTRICTION:
+                break
+            operand_next = False
+        else:
+            break
+        at = token.end()
+        if not operand_next and not depth:
+            end = token.start(1) + len(word)
+        if word != token[1]:
+            break
+    return text[:end].strip() or whole
+
+
 @lru_cache(maxsize=1)
 def _automaton() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
@@ -122,7 +158,7 @@ def scan(text: bytes) -> tuple[int, int, int | None, int | None, str, str, float
     restriction = max((RESTRICTION[label] for label in named), default=0.0)
     expressions = []
     if any(phrase == TAG_PHRASE for _, phrase in hits):
-        expressions = [e.strip(" \t\r*/#->") for e in TAG.findall(text.decode())]
+        expressions = [leading_expression(rest) for rest in TAG.findall(text.decode())]
     for expression in expressions:
         families, bound = evaluate(expression) or (set(), UNKNOWN)
         named |= families

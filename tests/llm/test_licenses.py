@@ -26,6 +26,23 @@ def test_malformed_expressions(expression):
     assert evaluate(expression) is None
 
 
+@pytest.mark.parametrize(
+    "text, expressions, labels",
+    [
+        ("SPDX-License-Identifier: MIT Copyright 2020 X", ["MIT"], "mit"),
+        ("It says SPDX-License-Identifier: MIT.", ["MIT"], "mit"),
+        ("SPDX-License-Identifier: MIT. See the file. SPDX-License-Identifier: (ISC OR MPL-2.0) int x;", ["MIT", "(ISC OR MPL-2.0)"], "isc,mit,mpl"),
+        ("/* SPDX-License-Identifier: GPL-2.0-only WITH Other-note */ int x;", ["GPL-2.0-only WITH Other-note"], "gpl"),
+        ("SPDX-License-Identifier: MIT and the code below", ["MIT"], "mit"),
+        ("SPDX-License-Identifier: (MIT", ["(MIT"], ""),
+    ],
+)
+def test_tags_in_running_text(text, expressions, labels):
+    found = scan(text.encode())
+    assert found[7] == expressions
+    assert found[5] == labels
+
+
 def counted(text):
     lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text)
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
