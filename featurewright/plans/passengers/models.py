@@ -197,6 +197,11 @@ def passenger_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
                        report_importances=True)
 
 
+def write_submission(pred: DataFrame, out_dir: str) -> str:
+    """Headered CSV of predictions, one file per partition."""
+    return write_csv(pred, f"{out_dir}/submission", header=True)
+
+
 def passenger_survival_job(spark: SparkSession, data_dir: str, repeats: int = 10) -> DataFrame:
     """Whole job: flag features, candidate comparison by repeated holdout, refit
     of the best candidate on all train rows, headered CSV of test predictions."""
@@ -211,5 +216,5 @@ def passenger_survival_job(spark: SparkSession, data_dir: str, repeats: int = 10
     chosen = next(c for c in pool if c.name == best)
     pred = chosen.fit_predict(train, test, _feature_names(df)).select(KEY, F.col("prediction").alias(LABEL))
     pred = materialize(pred)
-    write_csv(pred.coalesce(1), f"{out_dir}/submission", header=True)
+    write_submission(pred, out_dir)
     return pred

@@ -86,3 +86,11 @@ def test_holdout_is_a_fifth_rounded_up(spark):
     assert [r["test_rows"] for r in scores.collect()] == [13] * 4
     assert [(n, len(held_out)) for n, held_out in seen] == [(51, 13)] * 3
     assert seen[0][1] != seen[1][1]
+
+
+def test_submission_is_written_by_every_partition(spark, tmp_path):
+    pred = spark.range(0, 30, 1, 3).selectExpr("id AS PassengerId", "1 AS Survived")
+    M.write_submission(pred, str(tmp_path))
+    files = list((tmp_path / "submission").glob("part-*.csv"))
+    assert len(files) == 3
+    assert all(f.read_text().startswith("PassengerId,Survived\n") for f in files)
