@@ -13,9 +13,12 @@ from featurewright.llm.packing import pack
 from featurewright.llm.quality_classifier import QualityModel, fit_quality, quality_scores
 from featurewright.llm.quality_rules import quality_measures
 from featurewright.llm.segmentation import segmentations
+from featurewright.llm.shuffled_shards import write_shuffled_shards
 from featurewright.llm.simhash import near_duplicates
+from featurewright.llm.token_alignment import align_tokens, link_strength
 from featurewright.llm.token_lengths import token_lengths
 from featurewright.llm.toxicity import fit_toxicity, toxicity_scores
+from featurewright.session import new_run_dir
 from featurewright.sources.tables import table_path
 
 
@@ -98,3 +101,22 @@ def line_template_dedup(spark: SparkSession, base: str) -> DataFrame:
 def piece_segmentations(spark: SparkSession, base: str) -> DataFrame:
     """Every document's three best segmentations into vocabulary pieces."""
     return segmentations(_documents(spark, base))
+
+
+def tokenizer_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two public vocabularies line up in every document, and how common their links are."""
+    aligned = align_tokens(_documents(spark, base))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    strong = link_strength(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return strong.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def shuffled_corpus_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Write the documents in random order to sixteen shards of equal row counts; report where each went."""
+    written = write_shuffled_shards(_documents(spark, base), new_run_dir(spark, "shuffled_shards"))
+    text = F.coalesce("text", F.lit(""))
+    return written.select(
+        "doc_id", (F.octet_length(text) + F.lit(1).cast("long")).alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
