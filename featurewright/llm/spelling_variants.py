@@ -7,6 +7,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.compute import sort_indices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +15,17 @@ from featurewright.session import materialize
 
 #: Letters with a trie level of their own, the most frequent first; all others share the last levels.
 OWN_LEVEL = "eanirtosludcmghpbfvzkwyjqx"
-LEVELS = len(OWN_LEVEL) + 6
+LEVELS = 32
+#: Counts from here on are taken as equal in the search; they are compared when words are verified.
+MOST = 60
 #: Words that a node may hold without being divided further.
-LEAF = 24
-#: Aimed-at number of words in one task's part of the trie.
+LEAF = 64
+#: Words compared with a leaf at a time.
+MATRIX_ROWS = 20_000
+#: Aimed-at number of words in one part of the trie.
 SUBTREE_WORDS = 40_000
+#: A part holds words of one length; about so many lengths are frequent.
+LENGTHS = 4
 #: Candidates verified at a time.
 PAIRS = 1_000_000
 
@@ -38,7 +45,8 @@ class Words:
         own = table[np.minimum(self.codes, 127)]
         level = np.where((self.codes < 128) & (own >= 0), own, shared)
         cells = np.repeat(np.arange(len(self.lengths)), self.lengths) * LEVELS + level
-        return np.bincount(cells, minlength=len(self.lengths) * LEVELS).astype(np.int32).reshape(-1, LEVELS)
+        counts = np.bincount(cells, minlength=len(self.lengths) * LEVELS)
+        return np.minimum(counts, MOST).astype(np.int8).reshape(-1, LEVELS)
 
     def equal_ends(self, a: np.ndarray, b: np.ndarray, backwards: bool) -> np.ndarray:
         """How many letters each pair of words has in common from the start, or from the end."""
@@ -60,25 +68,35 @@ class Words:
         return common >= np.maximum(self.lengths[a], self.lengths[b]) - 1
 
 
+def signatures(counts: np.ndarray) -> np.ndarray:
+    """Two bits per level, for one and for two letters of it; a letter more or less changes one bit at most."""
+    bits = np.packbits(np.concatenate([counts > 0, counts > 1], axis=1), axis=1)
+    return np.ascontiguousarray(bits).view(np.uint64)[:, 0]
+
+
 def candidates(counts: np.ndarray, residents: int, surplus: np.ndarray, deficit: np.ndarray, level: int):
     """Pairs (word, resident) whose letter counts differ by one surplus and one deficit at most.
 
-    The first ``residents`` words make up the trie below ``level``; ``surplus`` and ``deficit``
-    tell what each word has spent above it. The search goes depth first and takes all words
-    that may pass a node along at once. A node of few words is a leaf; its words are compared
-    by the counts that are left. Of two residents the later one finds the earlier.
+    The first ``residents`` words, all of one length, make up the trie below ``level``;
+    ``surplus`` and ``deficit`` tell what each word has spent of its budget so far. The search
+    goes depth first and takes all words that may pass a node along at once. A node of few
+    words is a leaf; its words are compared by their signatures, then by the counts that are
+    left. Of two residents the later one finds the earlier.
     """
     order = np.lexsort(counts[:residents, level:][:, ::-1].T)
     trie = counts[order]
+    signs = signatures(counts)
     stack = [(level, 0, residents, np.arange(len(counts)), surplus, deficit)]
     while stack:
         level, start, end, words, more, less = stack.pop()
         if level == LEVELS or end - start <= LEAF:
-            for at in range(start, end):
-                apart = counts[words, level:] - trie[at, level:]
-                near = (np.maximum(apart, 0).sum(1) + more <= 1) & (np.maximum(-apart, 0).sum(1) + less <= 1)
-                found = words[near & (words > order[at])]
-                yield found, np.full(len(found), order[at])
+            for low in range(0, len(words), MATRIX_ROWS):
+                own = words[low : low + MATRIX_ROWS]
+                row, at = np.nonzero(np.bitwise_count(signs[own, None] ^ signs[order[start:end]]) <= 2)
+                apart = np.abs(counts[own[row], level:] - trie[start + at, level:]).sum(1, dtype=np.int16)
+                fits = apart + (more + less)[low + row] <= 2
+                word, at = own[row[fits]], order[start + at[fits]]
+                yield word[word > at], at[word > at]
             continue
         values, firsts = np.unique(trie[start:end, level], return_index=True)
         bounds = [*(start + firsts), end]
@@ -91,11 +109,8 @@ def candidates(counts: np.ndarray, residents: int, surplus: np.ndarray, deficit:
                 stack.append((level + 1, low, high, words[fits], more_here[fits], less_here[fits]))
 
 
-def near_words(words: list[str], n: np.ndarray, residents: int, surplus: np.ndarray, deficit: np.ndarray, level: int):
-    """For each word with a near one in the trie: its index, how many, and the index of the most frequent.
-
-    Ties go to the word that sorts first.
-    """
+def near_words(words: list[str], rank: np.ndarray, residents: int, surplus: np.ndarray, deficit: np.ndarray, level: int):
+    """For each word with a near one in the part: its index, how many, and the index of the one of lowest rank."""
     own = Words(words)
     a, b, held, links = [], [], 0, []
 
@@ -114,8 +129,6 @@ def near_words(words: list[str], n: np.ndarray, residents: int, surplus: np.ndar
         links.append(verified())
     pairs = np.concatenate(links, axis=1) if links else np.zeros((2, 0), np.int64)
     word, near = np.concatenate([pairs, pairs[::-1]], axis=1)
-    rank = np.empty(len(words), np.int64)
-    rank[sorted(range(len(words)), key=lambda i: (-n[i], words[i]))] = np.arange(len(words))
     order = np.lexsort((rank[near], word))
     found, first, count = np.unique(word[order], return_index=True, return_counts=True)
     return found, count, near[order][first]
@@ -124,30 +137,33 @@ def near_words(words: list[str], n: np.ndarray, residents: int, surplus: np.ndar
 def near_word_summary(words: DataFrame, subtree_words: int = SUBTREE_WORDS) -> DataFrame:
     """``word, n_near, form_n, near`` for every word with near ones, from distinct ``word, n`` rows.
 
-    ``near`` is the most frequent near word. The top levels of the trie deal the words out:
-    each word lives in the part that its own counts lead to and also visits the parts that one
-    surplus and one deficit reach, as far as they come later in order; so every pair meets once.
-    The larger the vocabulary, the more levels deal.
+    ``near`` is the most frequent near word. The top of the trie deals the words out, by length
+    and by their first letter counts, the more of these the larger the vocabulary. Each word
+    lives in the part that its own counts lead to. It also visits the parts that one surplus
+    and one deficit reach, as far as they come later in order; so every pair meets once.
     """
-    total = words.count()
-    top = min(len(OWN_LEVEL), max(1, ceil(log(max(total, 1) / subtree_words, 3)))) if total > subtree_words else 0
-    steps = [s for s in product((-1, 0, 1), repeat=top) if s.count(1) <= 1 and s.count(-1) <= 1 and s >= (0,) * top]
-    own = [F.length("word") - F.length(F.replace("word", F.lit(c))) for c in OWN_LEVEL[:top]]
-    visits = [
-        F.struct(
-            F.concat_ws(",", *[(count + step).cast("string") for count, step in zip(own, each)]).alias("part"),
-            F.lit(each.count(-1)).alias("surplus"), F.lit(each.count(1)).alias("deficit"),
-            F.lit(not any(each)).alias("resident"),
-        )
-        for each in steps
-    ]
+    top = max(0, ceil(log(max(words.count(), 1) / (LENGTHS * subtree_words), 3)))
+    top = min(top, len(OWN_LEVEL))
+    own = [F.length("word"), *[F.length("word") - F.length(F.replace("word", F.lit(c))) for c in OWN_LEVEL[:top]]]
+    visits = []
+    for longer, *steps in product((-1, 0, 1), repeat=top + 1):
+        # A part of longer words allows no surplus, one of shorter words no deficit.
+        surplus, deficit = steps.count(-1) + (longer == 1), steps.count(1) + (longer == -1)
+        if surplus <= 1 and deficit <= 1 and (longer, *steps) >= (0,) * (top + 1):
+            part = F.concat_ws(",", *[(count + step).cast("string") for count, step in zip(own, (longer, *steps))])
+            visits.append(F.struct(
+                part.alias("part"), F.lit(surplus).alias("surplus"), F.lit(deficit).alias("deficit"),
+                F.lit(not longer and not any(steps)).alias("resident"),
+            ))
 
     def search(part: pa.Table) -> pa.Table:
         part = part.sort_by([("resident", "descending")])
         residents = part["resident"].to_pylist().count(True)
         names, n = part["word"].to_pylist(), part["n"].to_numpy()
         surplus, deficit = part["surplus"].to_numpy(), part["deficit"].to_numpy()
-        word, count, near = near_words(names, n, residents, surplus, deficit, top)
+        rank = np.empty(len(names), np.int64)
+        rank[sort_indices(part, [("n", "descending"), ("word", "ascending")])] = np.arange(len(names))
+        word, count, near = near_words(names, rank, residents, surplus, deficit, top)
         return pa.table({
             "word": pa.array([names[i] for i in word], pa.string()), "n_near": pa.array(count, pa.int64()),
             "form_n": pa.array(n[near], pa.int64()), "near": pa.array([names[i] for i in near], pa.string()),

@@ -26,7 +26,7 @@ def expected(counts):
     return {(w, form.get(w), root(w), n, len(near[w]), words.get(form.get(w))) for w, n in words.items()}
 
 
-@pytest.mark.parametrize("subtree_words", [1_000_000, 60, 5])
+@pytest.mark.parametrize("subtree_words", [1_000_000, 20, 1])
 def test_variants_equal_brute_force(spark, subtree_words):
     r = random.Random(5)
     counts = {}
