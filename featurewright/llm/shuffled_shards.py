@@ -13,6 +13,8 @@ SHARDS = 16
 SEED = 42
 #: Bytes of text in a bucket, which is put in order in memory.
 BUCKET_BYTES = 16_000_000
+#: Buckets that one task may have to shuffle, one after the other.
+TASK_BUCKETS = 8
 
 
 def write_shuffled_shards(
@@ -41,7 +43,7 @@ def write_shuffled_shards(
     sizes = scattered.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     starts = counted(prefix_sum(sizes, ["bucket"], {"start": F.col("n")}).select("bucket", "start"))
 
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), buckets // TASK_BUCKETS)
     gathered = scattered.repartition(partitions, "bucket").groupBy("bucket")
     gathered = gathered.agg(F.sort_array(F.collect_list("row")).alias("rows")).join(starts, "bucket")
     mixed = gathered.select("start", F.posexplode(F.shuffle("rows", seed)).alias("at", "row"))
