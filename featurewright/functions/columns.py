@@ -65,10 +65,6 @@ def arr_mean(arr: Column) -> Column:
     return F.when(F.size(arr) > 0, arr_sum(arr) / F.size(arr))
 
 
-def arr_central_moment(arr: Column, mean: Column, power: int) -> Column:
-    return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + F.pow(x - mean, power)) / F.size(arr)
-
-
 def md5_bucket(seed: str | int | Column, key: str | Column, modulus: int | None = None) -> Column:
     """Unsigned integer from the first 8 hex digits of ``md5(seed || ':' || key)``.
 

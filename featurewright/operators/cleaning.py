@@ -49,10 +49,3 @@ def sentinel_to_null(df: DataFrame, columns: Iterable[str], sentinel=365243) ->
     """Turn a placeholder value (by default 365243 days) into NULL."""
     exprs = {c: F.when(~F.coalesce(col(c) == F.lit(sentinel), F.lit(False)), col(c)) for c in columns}
     return _replace(df, exprs)
-
-
-def replace_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Replace existing columns / append new ones in a single projection."""
-    existing = [exprs[f].alias(f) if f in exprs else col(f) for f in df.columns]
-    new = [e.alias(n) for n, e in exprs.items() if n not in df.columns]
-    return df.select(*existing, *new)

@@ -7,7 +7,7 @@ the query, in a single projection; many are kept as a table and joined.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from featurewright.operators.ranking import global_index
 INLINE_LEVELS = 10_000
 
 Codes = Mapping[str, Mapping[str, int]] | DataFrame
+Levels = Mapping[str, Sequence[str | None]]
 
 
 def string_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -48,6 +49,20 @@ def fit_levels(df: DataFrame, columns: Sequence[str], with_null: bool = False) -
     }
 
 
+def known_levels(df: DataFrame, levels: Mapping[str, Iterable[str | None]]) -> DataFrame:
+    """``df`` with NULL for values of the given columns that are not among their fitted levels."""
+    known = {c: [level for level in lv if level is not None] for c, lv in levels.items()}
+    return df.select(*[F.when(col(c).isin(known[c]), col(c)).alias(c) if c in known else col(c) for c in df.columns])
+
+
+def lookup(c: str, values: Mapping[str, object], kind: str) -> Column:
+    """The fitted value of the column's string; NULL for NULL and unseen strings."""
+    if not values:
+        return F.lit(None).cast(kind)
+    pairs = F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
+    return F.try_element_at(pairs, col(c).cast("string")).cast(kind)
+
+
 def indicator(c: str, level: str | None) -> Column:
     """1 where the column equals ``level`` (or is NULL for the NULL level), else 0."""
     if level is None:
@@ -87,13 +102,6 @@ def one_hot_long(df: DataFrame, key: Sequence[str], columns: Sequence[str], null
         F.col("own").eqNullSafe(F.col("level")).cast("int").alias("value"))
 
 
-def _code_map(c: str, mapping: Mapping[str, int]) -> Column:
-    if not mapping:
-        return F.lit(None).cast("int")
-    m = F.create_map(*[x for kv in mapping.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    return F.try_element_at(m, col(c).cast("string"))
-
-
 def _number(levels: DataFrame, first: str) -> Codes:
     """Codes 0, 1, 2, ... of each ``column``'s levels in the order of ``first``, ties by level."""
     head = levels.limit(INLINE_LEVELS + 1).collect()
@@ -123,7 +131,7 @@ def apply_codes(df: DataFrame, codes: Codes, columns: Sequence[str], missing: in
             coded = coded.join(own, col(c).cast("string") == F.col(f"__l{i}"), "left")
         code = {c: F.col(f"__c{i}").cast("int") for i, c in enumerate(columns)}
     else:
-        coded, code = df, {c: _code_map(c, codes.get(c, {})) for c in columns}
+        coded, code = df, {c: lookup(c, codes.get(c, {}), "int") for c in columns}
     return coded.select(
         *[F.coalesce(code[f], F.lit(missing).cast("int")).alias(f) if f in code else col(f) for f in df.columns]
     )

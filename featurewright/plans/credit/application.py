@@ -7,6 +7,8 @@ three junk categories first.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from featurewright.operators.encoding import (
     factorize,
     fit_first_appearance,
     fit_levels,
+    known_levels,
+    lookup,
     one_hot,
     one_hot_long,
     string_columns,
@@ -136,10 +140,16 @@ def income_by_organisation_approx(spark: SparkSession, data_dir: str, accuracy:
     return organisation_income(clean_applications(load_applications(spark, data_dir)), approx_accuracy=accuracy)
 
 
-def with_ratio_features(cleaned: DataFrame) -> DataFrame:
-    """Adds NEW_INC_BY_ORG and the eleven named ratios."""
-    med = organisation_income(cleaned).select("ORGANIZATION_TYPE", F.col("median_income").alias("NEW_INC_BY_ORG"))
-    joined = cleaned.join(med, on="ORGANIZATION_TYPE", how="left")
+def with_ratio_features(cleaned: DataFrame, org_income: dict[str, float] | None = None) -> DataFrame:
+    """Adds NEW_INC_BY_ORG and the eleven named ratios.
+
+    The organisations' median incomes are those of ``cleaned`` itself unless fitted ones are given.
+    """
+    if org_income is None:
+        med = organisation_income(cleaned).select("ORGANIZATION_TYPE", F.col("median_income").alias("NEW_INC_BY_ORG"))
+        joined = cleaned.join(med, on="ORGANIZATION_TYPE", how="left")
+    else:
+        joined = cleaned.select("*", lookup("ORGANIZATION_TYPE", org_income, "double").alias("NEW_INC_BY_ORG"))
     ratios = []
     for name, (num, den) in RATIOS.items():
         den_col = (1 + col("CNT_CHILDREN")) if den is None else col(den)
@@ -153,13 +163,13 @@ def application_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("SK_ID_CURR", "NEW_INC_BY_ORG", *RATIOS.keys())
 
 
-def with_row_statistics(cleaned: DataFrame) -> DataFrame:
+def with_row_statistics(cleaned: DataFrame, mean_std: float | None = None) -> DataFrame:
     """Row-wise statistics over document flags, contact flags and external scores.
 
     Built in stages (arrays, then means, then central moments) so each array
     aggregate is evaluated once per row instead of being repeated inside the
-    next expression. The NULL standard deviations are filled by the mean over
-    all rows, a single scalar fitted in one aggregate.
+    next expression. The NULL standard deviations are filled by ``mean_std``, by
+    default the mean over all rows, a single scalar fitted in one aggregate.
     """
     base = cleaned.columns
     s1 = cleaned.select("*", present_values(DOC_FLAGS).alias("__doc"), present_values(LIVE_FLAGS).alias("__live"),
@@ -192,7 +202,8 @@ def with_row_statistics(cleaned: DataFrame) -> DataFrame:
         F.array_min(ext).alias("NEW_EXT_SOURCES_MIN"),
         F.when(n_ext >= 2, F.sqrt(F.col("__ext_m2") / (n_ext - 1))).alias("__ext_std"),
     )
-    mean_std = stats.agg(F.avg("__ext_std")).first()[0]
+    if mean_std is None:
+        mean_std = stats.agg(F.avg("__ext_std")).first()[0]
     return stats.select(
         *[col(c) for c in stats.columns if c != "__ext_std"],
         F.coalesce(F.col("__ext_std"), F.lit(mean_std).cast("double")).alias("NEW_EXT_SOURCES_STD"),
@@ -240,21 +251,54 @@ def application_category_indicators(spark: SparkSession, data_dir: str) -> DataF
     return one_hot_long(kept, ["SK_ID_CURR"], cats)
 
 
-def application_features(apps: DataFrame, nan_as_category: bool = False) -> DataFrame:
+@dataclass
+class ApplicationState:
+    """What application features take from other applications."""
+
+    codes: dict[str, dict[str, int]]
+    levels: dict[str, list[str | None]]
+    org_income: dict[str, float] | None = None
+    mean_ext_std: float | None = None
+
+
+def fit_application_state(apps: DataFrame, nan_as_category: bool = False) -> ApplicationState:
+    """Codes, levels, organisation incomes and the fill value, fitted on the kept applications."""
+    cleaned = clean_applications(apps)
+    incomes = organisation_income(cleaned).collect()
+    ext = present_values(EXT_SOURCES)
+    spread = F.when(F.size(ext) >= 2, F.aggregate(
+        ext, F.lit(0.0), lambda acc, x: acc + F.pow(x - arr_mean(ext), 2), lambda acc: F.sqrt(acc / (F.size(ext) - 1))))
+    return ApplicationState(
+        fit_first_appearance(cleaned, BINARY_FIELDS, "SK_ID_CURR"),
+        fit_levels(cleaned, string_columns(cleaned, exclude=BINARY_FIELDS), with_null=nan_as_category),
+        {row["ORGANIZATION_TYPE"]: row["median_income"] for row in incomes if row["median_income"] is not None},
+        cleaned.agg(F.avg(spread)).first()[0] or 0.0,
+    )
+
+
+def application_features(
+    apps: DataFrame, nan_as_category: bool = False, state: ApplicationState | None = None
+) -> DataFrame:
     """The application feature block, one row per kept application.
 
     Cleaning, class flags, organisation income and ratios, row statistics,
     factorised two-level fields, one-hot levels of the other string columns
-    and the drop of rarely set document flags.
+    and the drop of rarely set document flags. With a fitted ``state``, no row
+    depends on another, and a string that the fit never saw counts as missing.
     """
+    if state is not None:
+        apps = known_levels(kept_applications(apps), {**state.codes, **state.levels})
     cleaned = clean_applications(apps)
-    # Fitted state (codes, levels) is taken from the cleaned rows before the
-    # wide derived columns exist, so each fitting job plans a short query.
-    codes = fit_first_appearance(cleaned, BINARY_FIELDS, "SK_ID_CURR")
-    levels = fit_levels(cleaned, string_columns(cleaned, exclude=BINARY_FIELDS), with_null=nan_as_category)
+    if state is None:
+        # Codes and levels are taken from the cleaned rows before the wide
+        # derived columns exist, so each fitting job plans a short query.
+        state = ApplicationState(
+            fit_first_appearance(cleaned, BINARY_FIELDS, "SK_ID_CURR"),
+            fit_levels(cleaned, string_columns(cleaned, exclude=BINARY_FIELDS), with_null=nan_as_category),
+        )
     flagged = cleaned.select("*", *class_flags())
-    feats = with_ratio_features(with_row_statistics(flagged))
-    encoded, _ = one_hot(apply_codes(feats, codes, BINARY_FIELDS), levels)
+    feats = with_ratio_features(with_row_statistics(flagged, state.mean_ext_std), state.org_income)
+    encoded, _ = one_hot(apply_codes(feats, state.codes, BINARY_FIELDS), state.levels)
     return encoded.drop(*DROPPED_DOC_FLAGS)
 
 
