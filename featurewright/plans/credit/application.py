@@ -307,9 +307,9 @@ def credit_application_features(spark: SparkSession, data_dir: str) -> DataFrame
     return application_features(load_applications(spark, data_dir))
 
 
-def identity_rows(apps: DataFrame) -> DataFrame:
-    """Kept applications with a positive registration age and the identity key."""
-    kept = kept_applications(apps).select(
+def identity_rows(apps: DataFrame, drop_junk: bool = True) -> DataFrame:
+    """Applications with a positive registration age and the identity key, by default only the kept ones."""
+    kept = (kept_applications(apps) if drop_junk else apps).select(
         "SK_ID_CURR", "TARGET", "DAYS_BIRTH", "CODE_GENDER", "REGION_POPULATION_RELATIVE",
         (col("DAYS_REGISTRATION") - col("DAYS_BIRTH")).alias("REG_TO_BIR"),
         (col("DAYS_ID_PUBLISH") - col("DAYS_BIRTH")).alias("ID_TO_BIR"),
@@ -358,6 +358,15 @@ def credit_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_neighbour_labels(rows).select("SK_ID_CURR", "prev_TARGET", "succ_TARGET")
 
 
+def credit_identity_link_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate by the outcome of the person's next and previous application."""
+    rows = with_neighbour_labels(identity_rows(load_applications(spark, data_dir), drop_junk=False))
+    links = [F.struct(F.lit(c).alias("link"), F.col(c).cast("int").alias("neighbour_target")) for c in ("prev_TARGET", "succ_TARGET")]
+    long = rows.select("TARGET", F.inline(F.array(*links))).where("neighbour_target is not null")
+    return long.groupBy("link", "neighbour_target").agg(
+        F.avg("TARGET").alias("rate"), F.count_if(F.col("TARGET").isNull()).alias("unlabeled"))
+
+
 def employment_days_regression_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid employment days replaced by a least-squares line on DAYS_BIRTH."""
     kept = kept_applications(load_applications(spark, data_dir)).select("SK_ID_CURR", "DAYS_EMPLOYED", "DAYS_BIRTH")

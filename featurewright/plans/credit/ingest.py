@@ -3,6 +3,7 @@ that lack their keys."""
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from featurewright.functions.columns import col
 from featurewright.plans.credit.schemas import CREDIT_SCHEMAS
-from featurewright.session import new_run_dir
+from featurewright.session import output_root
 from featurewright.sources.tables import nan_as_null, table_path
+from featurewright.sources.versions import publish, read_current
 
 # Key columns that every row of a table must carry.
 REQUIRED_KEYS = {
@@ -30,34 +32,34 @@ def read_declared(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return nan_as_null(spark.read.schema(CREDIT_SCHEMAS[table]).parquet(table_path(data_dir, table)))
 
 
-def ingest_credit_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write each table typed under ``out_dir/<table>`` and rows lacking a key
-    under ``out_dir/quarantine`` (with the source table name), then report
-    counts read back from what was written. Rows are never deduplicated."""
-    reports = []
+def ingest_credit_tables(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Write the tables, typed, as a new version below ``root``, with the rows
+    that lack a key in its ``quarantine`` (under their table's name).
+
+    Readers find the version once all of it is written. The report counts the
+    input, and reads the other two numbers back from what was written. Rows are
+    never deduplicated."""
+    version = f"{root}/{uuid.uuid4().hex}"
     for table, keys in REQUIRED_KEYS.items():
         df = read_declared(spark, data_dir, table)
         bad = reduce(lambda a, b: a | b, [col(k).isNull() for k in keys])
-        df.filter(~bad).write.mode("errorifexists").parquet(f"{out_dir}/{table}")
+        df.filter(~bad).write.parquet(f"{version}/{table}")
         (df.filter(bad).select(F.lit(table).alias("table_name"), F.to_json(F.struct(*df.columns)).alias("row"))
-         .write.mode("append").parquet(f"{out_dir}/quarantine"))
-    quarantine = spark.read.parquet(f"{out_dir}/quarantine")
-    q_counts = quarantine.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
-    for table in REQUIRED_KEYS:
-        written = spark.read.parquet(f"{out_dir}/{table}")
-        reports.append(written.agg(F.count(F.lit(1)).alias("rows_written")).select(
-            F.lit(table).alias("table_name"), "rows_written"))
-    report = reduce(DataFrame.unionByName, reports)
-    return report.join(q_counts, "table_name", "left").select(
-        "table_name",
-        (F.col("rows_written") + F.coalesce(F.col("rows_quarantined"), F.lit(0))).cast("long").alias("rows_read"),
-        F.col("rows_written").cast("long").alias("rows_written"),
-        F.coalesce(F.col("rows_quarantined"), F.lit(0)).cast("long").alias("rows_quarantined"),
-    )
+         .write.mode("append").parquet(f"{version}/quarantine"))
+    publish(spark, root, version)
+
+    def counts(read, name: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, [
+            read(table).agg(F.count(F.lit(1)).alias(name)).select(F.lit(table).alias("table_name"), name)
+            for table in REQUIRED_KEYS
+        ])
+
+    quarantined = read_current(spark, root, "quarantine").groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_quarantined"))
+    report = counts(lambda table: read_declared(spark, data_dir, table), "rows_read").join(
+        counts(lambda table: read_current(spark, root, table), "rows_written"), "table_name")
+    return report.join(quarantined, "table_name", "left").fillna(0, ["rows_quarantined"])
 
 
 def credit_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed copy of the credit tables in a fresh run folder, plus a quarantine;
-    each run writes a complete new version, so a rerun replaces rather than
-    appends to what a reader sees."""
-    return ingest_credit_tables(spark, data_dir, new_run_dir(spark, "credit_raw_ingest"))
+    """Typed copy of the credit tables and a quarantine; a rerun replaces what readers find."""
+    return ingest_credit_tables(spark, data_dir, f"{output_root(spark)}/credit_raw_ingest")
