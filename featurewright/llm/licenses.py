@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from functools import lru_cache
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -152,10 +154,15 @@ def scan(text: bytes) -> tuple[int, int, int | None, int | None, str, str, float
     hits = [(end, phrase) for end, phrase in _automaton().iter(spaced)]
     if not hits:
         return len(words), 0, None, None, "", "", 0.0, []
-    starts = [spaced.count(" ", 0, end - len(phrase) - 1) for end, phrase in hits if phrase in BASE_PHRASES]
+    # Each word starts after the lengths and spaces of those before it.
+    offsets = list(accumulate((len(w.decode()) + 1 for w in words), initial=1))
+    starts = [bisect_left(offsets, end - len(phrase)) for end, phrase in hits if phrase in BASE_PHRASES]
     base = {BASE_PHRASES[phrase] for _, phrase in hits if phrase in BASE_PHRASES}
     named = base | {NOTICE_PHRASES[phrase] for _, phrase in hits if phrase in NOTICE_PHRASES}
-    restriction = max((RESTRICTION[label] for label in named), default=0.0)
+    # A phrase that ends a longer one, as in "lesser general public license", doesn't add to the score.
+    binding = {end: phrase for end, phrase in sorted(hits, key=lambda hit: len(hit[1]))}.values()
+    labels = BASE_PHRASES | NOTICE_PHRASES
+    restriction = max((RESTRICTION[labels[phrase]] for phrase in binding if phrase in labels), default=0.0)
     expressions = []
     if any(phrase == TAG_PHRASE for _, phrase in hits):
         expressions = [leading_expression(rest) for rest in TAG.findall(text.decode())]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b, sha256
 
@@ -15,7 +16,7 @@ LANES = 128
 PIECE_WORDS = 8
 
 
-def pieces(text: str) -> list[bytes]:
+def cut(text: str) -> list[bytes]:
     """The text's paragraphs (lines), long ones cut after every eighth word.
 
     A piece that its paragraph goes on after ends in the space that follows it, so the
@@ -27,12 +28,27 @@ def pieces(text: str) -> list[bytes]:
         if len(words) <= PIECE_WORDS:
             found.append(paragraph)
             continue
-        cut = [b" ".join(words[i : i + PIECE_WORDS]) for i in range(0, len(words), PIECE_WORDS)]
-        found.extend(piece + b" " for piece in cut[:-1])
-        found.append(cut[-1])
+        parts = [b" ".join(words[i : i + PIECE_WORDS]) for i in range(0, len(words), PIECE_WORDS)]
+        found.extend(part + b" " for part in parts[:-1])
+        found.append(parts[-1])
     return found
 
 
+def pieces(text: str, before: str | None = None) -> list[bytes]:
+    """The text's pieces with repeats numbered, so that each counts once and none outweighs the others.
+
+    All blank lines make one piece, their number. ``before`` is text in front, down to a line
+    break; its pieces are left out, but numbers go on from them.
+    """
+    seen = Counter(cut(before)) if before is not None else Counter()
+    found = []
+    for part in cut(text):
+        seen[part] += 1
+        if part:
+            found.append(part if seen[part] == 1 else b"%d\n%b" % (seen[part], part))
+    return [*found, b"%d\n" % seen[b""]] if seen[b""] else found
+
+
 def multiset_hash(parts: list[bytes]) -> np.ndarray:
     """Sum of the parts' hash vectors, lane by lane, modulo 2^16.
 
@@ -67,7 +83,8 @@ def edited_hash(own: np.ndarray, text: str, new: str, unchanged: int) -> np.ndar
     Only the pieces from the last line break before the edit on are taken out and put in.
     """
     start = text.rfind("\n", 0, unchanged) + 1
-    return own - multiset_hash(pieces(text[start:])) + multiset_hash(pieces(new[start:]))
+    before = text[: start - 1] if start else None
+    return own - multiset_hash(pieces(text[start:], before)) + multiset_hash(pieces(new[start:], before))
 
 
 def _neighbours(docs: DataFrame, doc_id: str, text: str) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import count
 from math import inf, log
+from operator import itemgetter
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -26,6 +28,23 @@ LONGEST_REMEMBERED = 32
 #: Texts per Arrow batch of results, so that a batch of ids stays small.
 OUTPUT_ROWS = 500
 
+#: A piece found in a text: its length, score, and id as a packed 32-bit integer.
+Match = tuple[int, float, bytes]
+
+
+class Known(dict):
+    """What a function gives for each run, remembered for short ones."""
+
+    def __init__(self, compute: Callable[[str], tuple[float, bytes, float]]):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, run: str) -> tuple[float, bytes, float]:
+        found = self.compute(run)
+        if len(self) < REMEMBERED and len(run) <= LONGEST_REMEMBERED:
+            self[run] = found
+        return found
+
 
 class Pieces:
     """Vocabulary with log-probabilities, and the lattice search over it.
@@ -47,64 +66,44 @@ class Pieces:
         }
         self.bytes = {int(source.id_to_piece(i)[3:-1], 16): i for i in range(size) if source.is_byte(i)}
         self.byte_score = min(self.scores.values()) - 1
-        self.packed = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
-        #: Score of each piece, and 0 for what is only the start of pieces.
-        self.starts = {piece[:k]: 0.0 for piece in self.ids for k in range(1, len(piece))} | self.scores
+        self.finder = ahocorasick.Automaton()
+        for piece, score in self.scores.items():
+            self.finder.add_word(piece, (len(piece), score, self.ids[piece].to_bytes(4, "little")))
+        self.finder.make_automaton()
         self.written = [b""] * size
         for piece, i in self.ids.items():
             self.written[i] = piece.encode()
         for byte, i in self.bytes.items():
             self.written[i] = bytes([byte])
-        self.known: dict[str, tuple[float, bytes, float]] = {}
-
-    def edges(self, run: str, start: int) -> list[tuple[int, float]]:
-        """Pieces that start at a position, as their end and score."""
-        found, starts = [], self.starts
-        for end in range(start + 1, len(run) + 1):
-            score = starts.get(run[start:end])
-            if score is None:
-                break
-            if score:
-                found.append((end, score))
-        if run[start] not in self.scores:
-            found.append((start + 1, self.byte_score * len(run[start].encode())))
-        return found
-
-    def spell(self, run: str, cuts: list[int]) -> bytes:
-        """Ids of the pieces between the cuts, as packed 32-bit integers."""
-        found = [run[start:end] for start, end in zip(cuts, cuts[1:])]
-        return b"".join([self.packed.get(piece) or self.spell_bytes(piece) for piece in found])
+        self.known = Known(self.best)
 
-    def spell_bytes(self, character: str) -> bytes:
-        return b"".join(self.bytes[b].to_bytes(4, "little") for b in character.encode())
+    def matches(self, run: str) -> Iterable[tuple[int, Match]]:
+        """Every piece in the run by its last position, longer ones first.
 
-    def forward(self, run: str) -> tuple[list[float], list[int], list[float]]:
-        """Viterbi pass: the best score up to each position, where its last piece starts, the second best."""
+        A character that is no piece is spelled in bytes, and so matches itself at their cost.
+        """
+        found = self.finder.iter(run)
+        if self.scores.keys() >= set(run):
+            return found
+        spelled = [(i, self.in_bytes(c)) for i, c in enumerate(run) if c not in self.scores]
+        return sorted([*found, *spelled], key=itemgetter(0))
+
+    def in_bytes(self, character: str) -> Match:
+        spelled = character.encode()
+        return 1, self.byte_score * len(spelled), b"".join([self.bytes[b].to_bytes(4, "little") for b in spelled])
+
+    def forward(self, run: str) -> tuple[list[float], list[Match | None], list[float]]:
+        """Viterbi pass: the best score up to each position, its last piece, the second best score."""
         size = len(run) + 1
-        best, back, second = [-inf] * size, [0] * size, [-inf] * size
+        best, back, second = [-inf] * size, [None] * size, [-inf] * size
         best[0] = 0.0
-        starts = self.starts
-        for start in range(len(run)):
-            so_far = best[start]
-            end = start + 1
-            score = starts.get(run[start])
-            if not score:
-                total = so_far + self.byte_score * len(run[start].encode())
-                if total > best[end]:
-                    second[end], best[end], back[end] = best[end], total, start
-                elif total > second[end]:
-                    second[end] = total
-            while score is not None:
-                if score:
-                    total = so_far + score
-                    if total > best[end]:
-                        second[end], best[end], back[end] = best[end], total, start
-                    elif total > second[end]:
-                        second[end] = total
-                end += 1
-                if end == size:
-                    break
-                score = starts.get(run[start:end])
+        for last, match in self.matches(run):
+            end = last + 1
+            total = best[end - match[0]] + match[1]
+            if total > best[end]:
+                second[end], best[end], back[end] = best[end], total, match
+            elif total > second[end]:
+                second[end] = total
         return best, back, second
 
     def best(self, run: str) -> tuple[float, bytes, float]:
@@ -112,17 +111,16 @@ class Pieces:
 
         The next best path leaves the best one at some position for another last piece there.
         """
-        found = self.known.get(run)
-        if found is None:
-            scores, back, second = self.forward(run)
-            cuts, gap = [len(run)], inf
-            while cuts[-1]:
-                gap = min(gap, scores[cuts[-1]] - second[cuts[-1]])
-                cuts.append(back[cuts[-1]])
-            found = (scores[-1], self.spell(run, cuts[::-1]), gap)
-            if len(self.known) < REMEMBERED and len(run) <= LONGEST_REMEMBERED:
-                self.known[run] = found
-        return found
+        scores, back, second = self.forward(run)
+        at, ids, gap = len(run), [], inf
+        while at:
+            behind = scores[at] - second[at]
+            if behind < gap:
+                gap = behind
+            length, _, packed = back[at]
+            ids.append(packed)
+            at -= length
+        return scores[-1], b"".join(ids[::-1]), gap
 
     def n_best(self, run: str, n: int) -> list[tuple[float, bytes]]:
         """The n best segmentations, best first, by A* from the end of the run.
@@ -132,12 +130,11 @@ class Pieces:
         more than n times, which keeps long runs with many equal segmentations cheap.
         """
         scores = self.forward(run)[0]
-        ending: list[list[tuple[int, float]]] = [[] for _ in scores]
-        for start in range(len(run)):
-            for end, score in self.edges(run, start):
-                ending[end].append((start, score))
+        ending: list[list[Match]] = [[] for _ in scores]
+        for last, match in self.matches(run):
+            ending[last + 1].append(match)
         order = count()  # Decides between equal scores, so that whole paths are never compared.
-        heap = [(-scores[-1], len(run), next(order), 0.0, (len(run), None))]
+        heap = [(-scores[-1], len(run), next(order), 0.0, None)]
         found, taken = [], [0] * len(scores)
         while heap and len(found) < n:
             _, at, _, gained, path = heappop(heap)
@@ -145,14 +142,15 @@ class Pieces:
             if taken[at] > n:
                 continue
             if at == 0:
-                cuts = []
+                ids = []
                 while path:
-                    cuts.append(path[0])
+                    ids.append(path[0])
                     path = path[1]
-                found.append((gained, self.spell(run, cuts)))
+                found.append((gained, b"".join(ids)))
                 continue
-            for start, score in ending[at]:
-                heappush(heap, (-(gained + score + scores[start]), start, next(order), gained + score, (start, path)))
+            for length, score, packed in ending[at]:
+                start = at - length
+                heappush(heap, (-(gained + score + scores[start]), start, next(order), gained + score, (packed, path)))
         return found
 
     def segment(self, text: str, n: int) -> list[tuple[float, bytes]]:
@@ -164,9 +162,8 @@ class Pieces:
         if not text:
             return [(0.0, b"")]
         runs = RUNS.findall(" " + text)
-        first = [self.best(run) for run in runs]
-        total, ids = sum(f[0] for f in first), [f[1] for f in first]
-        gaps = np.array([f[2] for f in first])
+        scores, spelled, gaps = zip(*map(self.known.__getitem__, runs))
+        total, ids, gaps = sum(scores), list(spelled), np.array(gaps)
         cheapest = np.argsort(gaps, kind="stable")[: n - 1]
         ways: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
         for at in sorted(int(i) for i in cheapest if np.isfinite(gaps[i])):
@@ -179,7 +176,7 @@ class Pieces:
                 ids[at] = other
             found.append((total - loss, b"".join(ids)))
             for at in changes:
-                ids[at] = first[at][1]
+                ids[at] = spelled[at]
         return found
 
     def decode(self, ids: bytes) -> str:

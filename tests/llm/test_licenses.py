@@ -1,4 +1,5 @@
 import re
+from time import perf_counter
 
 import pytest
 
@@ -76,3 +77,16 @@ def test_tags_and_notices_add_labels(documents, odd, nothing):
     assert rows[0].expressions == ["MPL-2.0 OR MIT"]
     assert license_scan(odd).count() == 9
     assert license_scan(nothing).count() == 0
+
+
+def test_longer_phrase_sets_the_score():
+    found = scan(b"Under the Lesser General Public License.")
+    assert found[4:7] == ("gpl", "gpl,lgpl", 0.5)
+    assert scan(b"Lesser General Public License or General Public License")[6] == 0.8
+
+
+def test_long_texts_full_of_notices_scan_fast():
+    started = perf_counter()
+    found = scan("é mit license ".encode() * 80_000)
+    assert found[:4] == (240_000, 80_000, 1, 239_998)
+    assert perf_counter() - started < 5

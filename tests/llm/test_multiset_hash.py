@@ -23,7 +23,7 @@ def test_parts_can_be_added_and_removed():
 
 def test_an_edit_updates_the_fingerprint():
     for n in (0, 1, 3, 50, 400):
-        text, following = prose(n, n).replace(". ", ".\n"), prose(n + 1, 30)
+        text, following = prose(n, n).replace(". ", ".\n\nagain\n"), prose(n + 1, 30) + "\n\nagain\nagain"
         new = edited(text, following)
         mark = multiset_hash(pieces(text))
         assert (edited_hash(mark, text, new, len(text) - len(text) // 4) == multiset_hash(pieces(new))).all()
@@ -38,6 +38,24 @@ def test_likeness_estimates_the_shared_part():
     assert likeness(mark, mark) == 1.0
 
 
+def test_blank_and_repeated_lines_dont_make_texts_alike():
+    for n in (20, 60):
+        one, other = ("\n\n".join(prose(start + i, 12) for i in range(n)) for start in (0, 1000))
+        assert likeness(multiset_hash(pieces(one)), multiset_hash(pieces(other))) < 0.2
+    many = "same line\n" * 5000
+    assert likeness(multiset_hash(pieces(many)), multiset_hash(pieces(prose(1, 4000)))) < 0.2
+    assert likeness(multiset_hash(pieces(many)), multiset_hash(pieces(many + prose(1, 800)))) > 0.85
+
+
+def test_likeness_is_near_the_true_share():
+    lines = [prose(i, 7) for i in range(900)]
+    for shared in (0, 150, 300, 450, 600):
+        one, other = lines[:600], lines[600 - shared : 1200 - shared]
+        a, b = (set(pieces("\n".join(each))) for each in (one, other))
+        exact = 2 * len(a & b) / (len(a) + len(b))
+        assert abs(likeness(multiset_hash(list(a)), multiset_hash(list(b))) - exact) < 0.25
+
+
 def test_each_document_meets_the_next(documents):
     texts = [prose(i, r) for i, r in enumerate(random.Random(2).sample(range(1, 90), 60))] + ["", None, "é" * 9]
     rows = sorted(edit_fingerprints(documents(texts).repartition(7)).collect(), key=lambda r: r.doc_id)

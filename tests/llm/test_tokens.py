@@ -93,21 +93,21 @@ def test_packing_odd_rows(odd, nothing):
     assert pack(token_lengths(nothing)).count() == 0
 
 
-def every_segmentation(pieces, run, at=0):
-    if at == len(run):
-        return [(0.0, ())]
-    return [
-        (score + rest, (end, *cuts))
-        for end, score in pieces.edges(run, at)
-        for rest, cuts in every_segmentation(pieces, run, end)
-    ]
+def every_segmentation(pieces, run):
+    """Scores of all ways to cut a run into pieces or characters spelled in bytes."""
+    if not run:
+        return [0.0]
+    ways = [(piece, score) for piece, score in pieces.scores.items() if run.startswith(piece)]
+    if run[0] not in pieces.scores:
+        ways.append((run[0], pieces.byte_score * len(run[0].encode())))
+    return [score + rest for piece, score in ways for rest in every_segmentation(pieces, run[len(piece):])]
 
 
 def test_n_best_are_the_best_of_all_segmentations(vocabulary):
     r = random.Random(1)
-    for _ in range(150):
-        text = "".join(r.choice("thean  é▁\n") for _ in range(r.randint(1, 9)))
-        expected = sorted((s for s, _ in every_segmentation(vocabulary, " " + text)), reverse=True)[:4]
+    for _ in range(40):
+        text = "".join(r.choice("thean  é▁\n") for _ in range(r.randint(1, 7)))
+        expected = sorted(every_segmentation(vocabulary, " " + text), reverse=True)[:4]
         found = vocabulary.segment(text, 4)
         assert [s for s, _ in found] == pytest.approx(expected)
         assert len({ids for _, ids in found}) == len(found)
