@@ -91,3 +91,41 @@ def dense_index_of_keys(df: DataFrame, keys: Sequence[str], name: str = "index")
     """Distinct key tuples numbered densely from 0 in ascending key order."""
     distinct = df.select(*keys).distinct()
     return global_index(distinct, list(keys), name)
+
+
+def group_quantiles(
+    df: DataFrame, groups: Sequence[str], value: str | Column, probabilities: Sequence[float], name: str = "quantiles"
+) -> DataFrame:
+    """The group columns and an array of exact quantiles, interpolated between neighbouring values.
+
+    Values are counted first, and their ranks come from a distributed prefix sum, so no task
+    holds a whole group. NULL values don't count; groups without others, or with a NULL key,
+    are left out.
+    """
+    keys = list(groups) or ["__all"]
+    own = [F.lit(0).alias("__all")] if not groups else [as_col(g) for g in groups]
+    values = df.select(*own, as_col(value).cast("double").alias("__x")).where("__x is not null")
+    counts = values.groupBy(*keys, "__x").agg(F.count(F.lit(1)).alias("__n"))
+    ranked = prefix_sum(counts, ["__x"], {"__before": F.col("__n")}, keys)
+    ranked = ranked.join(ranked.groupBy(*keys).agg(F.sum("__n").alias("__total")), keys)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("__before") <= rank) & (rank < F.col("__before") + F.col("__n")), F.col("__x")))
+
+    places = [(F.col("__total") - 1) * F.lit(float(p)) for p in probabilities]
+    picked = ranked.groupBy(*keys, "__total").agg(
+        *[at(F.floor(place)).alias(f"__low{i}") for i, place in enumerate(places)],
+        *[at(F.ceil(place)).alias(f"__high{i}") for i, place in enumerate(places)],
+    )
+
+    def between(i: int, place: Column) -> Column:
+        low, high = F.col(f"__low{i}"), F.col(f"__high{i}")
+        return F.when(low == high, low).otherwise((F.ceil(place) - place) * low + (place - F.floor(place)) * high)
+
+    return picked.select(*groups, F.array(*[between(i, place) for i, place in enumerate(places)]).alias(name))
+
+
+def quantiles(df: DataFrame, value: str | Column, probabilities: Sequence[float]) -> list[float | None]:
+    """Exact quantiles of a column over the whole table; None for each if it has no value."""
+    row = group_quantiles(df, [], value, probabilities).first()
+    return row[0] if row else [None] * len(probabilities)

@@ -37,7 +37,7 @@ from featurewright.operators.encoding import (
 )
 from featurewright.operators.metrics import exact_auc
 from featurewright.operators.profiling import column_profile, correlation_ranking, describe_categorical, numeric_columns
-from featurewright.operators.ranking import global_index
+from featurewright.operators.ranking import global_index, group_quantiles
 from featurewright.sources.tables import read_table
 
 # Junk rows removed before any feature work: (column, value) pairs.
@@ -118,16 +118,16 @@ def application_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 def organisation_income(cleaned: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """Median cleaned income per organisation type (exact, or approximate at scale).
 
-    The exact median keeps each group's distinct values; ``approx_accuracy``
-    switches to ``percentile_approx`` whose rank error is ``n / accuracy``.
+    ``approx_accuracy`` switches to ``percentile_approx``, whose rank error is ``n / accuracy``.
     """
-    inc = col("AMT_INCOME_TOTAL")
-    med = F.median(inc) if approx_accuracy is None else F.percentile_approx(inc, 0.5, approx_accuracy)
-    return (
-        cleaned.filter(col("ORGANIZATION_TYPE").isNotNull())
-        .groupBy("ORGANIZATION_TYPE")
-        .agg(F.count(inc).alias("n_income"), med.cast("double").alias("median_income"))
-    )
+    inc, org = col("AMT_INCOME_TOTAL"), "ORGANIZATION_TYPE"
+    rows = cleaned.select(org, "AMT_INCOME_TOTAL").filter(col(org).isNotNull())
+    if approx_accuracy is not None:
+        median = F.percentile_approx(inc, 0.5, approx_accuracy).cast("double")
+        return rows.groupBy(org).agg(F.count(inc).alias("n_income"), median.alias("median_income"))
+    counts = rows.groupBy(org).agg(F.count(inc).alias("n_income"))
+    medians = group_quantiles(rows, [org], "AMT_INCOME_TOTAL", [0.5])
+    return counts.join(medians, org, "left").select(org, "n_income", F.col("quantiles")[0].alias("median_income"))
 
 
 def income_by_organisation_median(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from featurewright.functions.columns import col, flag
 from featurewright.functions.text import before_first, first_char, piece_between, regex_group
 from featurewright.operators.encoding import bin_right_closed, fit_levels, label_encode, one_hot, recode
 from featurewright.operators.profiling import facet_histogram
-from featurewright.operators.ranking import dense_index_of_keys
+from featurewright.operators.ranking import dense_index_of_keys, group_quantiles, quantiles
 from featurewright.sources.tables import read_table
 
 LABEL = "Survived"
@@ -82,7 +82,7 @@ def passenger_title_recode(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_group_median_age(p: DataFrame) -> DataFrame:
     """Fill missing Age by the median age of the same merged title and class."""
     keyed = p.select("*", title_merged().alias("__title"))
-    med = keyed.filter(col("__title").isNotNull()).groupBy("__title", "Pclass").agg(F.median("Age").alias("__med"))
+    med = group_quantiles(keyed, ["__title", "Pclass"], "Age", [0.5]).select("__title", "Pclass", F.col("quantiles")[0].alias("__med"))
     joined = keyed.join(med, ["__title", "Pclass"], "left")
     return joined.select(
         *[col(c) for c in p.columns if c != "Age"],
@@ -108,7 +108,7 @@ def passenger_embarked_fare_fill(spark: SparkSession, data_dir: str) -> DataFram
     """Port filled by the train mode, fare by the global median, fare flags."""
     p = load_passengers(spark, data_dir)
     mode = train_mode(p, "Embarked")
-    median_fare = p.agg(F.median("Fare")).first()[0]
+    median_fare = quantiles(p, "Fare", [0.5])[0]
     fare = F.coalesce(col("Fare"), F.lit(median_fare).cast("double"))
     return p.select(
         KEY, F.coalesce(col("Embarked"), F.lit(mode)).alias("Embarked"), fare.alias("Fare"),
@@ -116,9 +116,14 @@ def passenger_embarked_fare_fill(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+FIFTHS = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
+
+
 def quantile_bin(x, edges):
     """pandas-style quantile bin: right-closed on merged edges, minimum in bin 0."""
-    uniq = sorted(set(edges))
+    uniq = sorted(set(edges) - {None})
+    if not uniq:
+        return F.lit(None).cast("int")
     arr = F.array(*[F.lit(float(e)) for e in uniq])
     return F.when(x.isNotNull(), F.greatest(F.lit(0), F.size(F.filter(arr, lambda e: e < x)) - 1)).cast("int")
 
@@ -126,10 +131,8 @@ def quantile_bin(x, edges):
 def passenger_binning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed age bands, five equal-width age bins and five name-length quantile bins."""
     p = load_passengers(spark, data_dir)
-    stats = p.agg(
-        F.min("Age").alias("m"), F.max("Age").alias("M"),
-        F.percentile(F.char_length("Name"), [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]).alias("q"),
-    ).first()
+    stats = p.agg(F.min("Age").alias("m"), F.max("Age").alias("M")).first()
+    name_edges = quantiles(p, F.char_length("Name"), FIFTHS)
     m, M = stats["m"], stats["M"]
     if m is None or m == M:
         width_bin = F.lit(None).cast("int")
@@ -138,7 +141,7 @@ def passenger_binning(spark: SparkSession, data_dir: str) -> DataFrame:
         width_bin = bin_right_closed("Age", edges, include_lowest=True)
     return p.select(
         KEY, bin_right_closed("Age", AGE_EDGES).alias("age_band"), width_bin.alias("age_width_bin"),
-        quantile_bin(F.char_length("Name"), stats["q"]).alias("name_len_bin"),
+        quantile_bin(F.char_length("Name"), name_edges).alias("name_len_bin"),
     )
 
 
@@ -241,8 +244,10 @@ def ordinal_features(p: DataFrame) -> DataFrame:
     """
     split = F.when(col(LABEL).isNotNull(), "train").otherwise("test")
     base = p.select("*", split.alias("__split"))
-    age_med = base.groupBy("__split", "Sex", "Pclass").agg(F.median("Age").alias("__age_med"))
-    fare_med = base.groupBy("__split").agg(F.median("Fare").alias("__fare_med"))
+    median = F.col("quantiles")[0]
+    age_keys = ["__split", "Sex", "Pclass"]
+    age_med = group_quantiles(base, age_keys, "Age", [0.5]).select(*age_keys, median.alias("__age_med"))
+    fare_med = group_quantiles(base, ["__split"], "Fare", [0.5]).select("__split", median.alias("__fare_med"))
     mode = train_mode(p, "Embarked")
     j = base.join(age_med, ["__split", "Sex", "Pclass"], "left").join(fare_med, "__split", "left")
     age = F.coalesce(col("Age"), F.floor(F.col("__age_med")).cast("double"))
@@ -269,8 +274,8 @@ def flag_features(p: DataFrame) -> DataFrame:
     label-encoded (codes by sorted value)."""
     aged = with_group_median_age(p)
     fam = family_flags(aged)
-    q = p.agg(F.percentile(F.char_length("Name"), [0.0, 0.2, 0.4, 0.6, 0.8, 1.0])).first()[0]
-    median_fare = p.agg(F.median("Fare")).first()[0]
+    q = quantiles(p, F.char_length("Name"), FIFTHS)
+    median_fare = quantiles(p, "Fare", [0.5])[0]
     fare = F.coalesce(col("Fare"), F.lit(median_fare).cast("double"))
     base = fam.select(
         KEY, col(LABEL).cast("int").alias(LABEL), title_merged().alias("Title"),

@@ -1,7 +1,11 @@
+import random
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from featurewright.operators.metrics import exact_auc
-from featurewright.operators.ranking import global_index, prefix_sum, rank_min
+from featurewright.operators.ranking import global_index, group_quantiles, prefix_sum, quantiles, rank_min
 
 
 def test_prefix_sum_matches_running_sum(spark):
@@ -38,3 +42,18 @@ def test_exact_auc_brute_force_with_ties(spark):
     neg = [s for y, s in rows if y == 0]
     want = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert abs(got - want) < 1e-12
+
+
+def test_group_quantiles_match_numpy(spark):
+    r = random.Random(4)
+    groups = {"many": [r.choice([1.5, 2.0, 7.25, r.random()]) for _ in range(900)], "two": [3.0, 8.0], "one": [5.0], "none": []}
+    rows = [(g, v) for g, values in groups.items() for v in [*values, None]] + [(None, 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    points = [0.0, 0.2, 0.5, 0.9, 1.0]
+    found = {row["g"]: row["quantiles"] for row in group_quantiles(df, ["g"], "v", points).collect()}
+    assert set(found) == {"many", "two", "one"}
+    for g, got in found.items():
+        assert got == pytest.approx(list(np.quantile(groups[g], points)))
+    everything = [v for _, v in rows if v is not None]
+    assert quantiles(df, "v", points) == pytest.approx(list(np.quantile(everything, points)))
+    assert quantiles(df.where("g = 'none'"), "v", points) == [None] * 5
