@@ -417,7 +417,7 @@ def ext_source_auc(spark: SparkSession, data_dir: str) -> DataFrame:
         "TARGET",
         F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), col(c).alias("value")) for c in EXT_SOURCES])),
     )
-    names = spark.createDataFrame([(c,) for c in EXT_SOURCES], "feature string")
+    names = spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in EXT_SOURCES])).alias("feature"))
     return exact_auc(long, "value", "TARGET", ["feature"], names)
 
 
