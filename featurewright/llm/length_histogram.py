@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurewright.operators.ranking import prefix_sum
+from featurewright.session import materialize
 
 
 def context_limits(lengths: DataFrame, n_tokens: str = "n_tokens") -> DataFrame:
@@ -22,7 +23,7 @@ def context_limits(lengths: DataFrame, n_tokens: str = "n_tokens") -> DataFrame:
     is empty.
     """
     counts = lengths.where(F.col(n_tokens).isNotNull()).groupBy(F.col(n_tokens).cast("long").alias("context_limit"))
-    counts = counts.agg(F.count(F.lit(1)).alias("n_docs"))
+    counts = materialize(counts.agg(F.count(F.lit(1)).alias("n_docs")))
     tokens = F.col("context_limit") * F.col("n_docs")
     ranked = prefix_sum(counts, ["context_limit"], {"docs_under": F.col("n_docs"), "tokens_under": tokens})
     total = counts.agg(F.sum("n_docs").alias("docs"), F.sum(tokens).alias("tokens")).first()
