@@ -14,6 +14,7 @@ CHECKED = [
     "application_binary_factorize",
     "identity_cluster_ids",
     "credit_identity_links",
+    "credit_identity_link_rates",
     "employment_days_regression_impute",
     "credit_kfold_assign",
     "credit_stratified_kfold_assign",
