@@ -82,3 +82,32 @@ def left_join_blocks(base: DataFrame, key: str, blocks: Sequence[DataFrame]) ->
     for b in blocks:
         out = out.join(b, on=key, how="left")
     return out
+
+
+def other_fold_means(
+    rows: DataFrame, keys: Sequence[str], fold: str, folds: int, means: Mapping[str, str], size: str
+) -> DataFrame:
+    """``keys, fold, *means, size``: statistics of each group's rows outside a fold, for every fold.
+
+    ``means`` maps output names to the columns averaged, missing values skipped; ``size`` counts the
+    rows. Joined on keys and fold, they give every row figures that its own fold had no part in:
+    the other folds' sums are added up, rather than the own ones subtracted, so not even rounding
+    depends on them. Groups without rows in other folds are left out. Rows are combined per group
+    and fold first, so a large group reaches the next step as ``folds`` rows.
+    """
+    values = list(means.values())
+    sums = [F.struct(F.coalesce(F.sum(col(v).cast("double")), F.lit(0.0)).alias("total"), F.count(col(v)).alias("n")) for v in values]
+    per_fold = rows.groupBy(*keys, fold).agg(F.count(F.lit(1)).alias("rows"), F.array(*sums).alias("sums"))
+    entry = F.struct(col(fold).alias("fold"), "rows", "sums")
+    groups = per_fold.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("parts"))
+    each = groups.select(*keys, "parts", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias(fold))
+    each = each.withColumn("parts", F.filter("parts", lambda part: part["fold"] != col(fold))).where(F.size("parts") > 0)
+
+    def total(pick) -> Column:
+        return F.aggregate(F.transform("parts", lambda part: pick(part).cast("double")), F.lit(0.0), lambda a, b: a + b)
+
+    found = [
+        F.try_divide(total(lambda part, i=i: part["sums"][i]["total"]), total(lambda part, i=i: part["sums"][i]["n"])).alias(name)
+        for i, name in enumerate(means)
+    ]
+    return each.select(*keys, fold, *found, total(lambda part: part["rows"]).cast("long").alias(size))

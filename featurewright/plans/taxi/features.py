@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurewright.functions.columns import col, md5_bucket
 from featurewright.functions.geo import bearing, grid_round, haversine, manhattan
+from featurewright.operators.aggregation import other_fold_means
 from featurewright.operators.metrics import rmsle
 from featurewright.session import materialize
 from featurewright.sources.tables import read_table
@@ -38,6 +39,11 @@ DURATION_KEYS = [["pickup_cluster", "center_cluster"], ["center_cluster", "dropo
 MIN_GROUP_TRIPS = 100
 
 
+def trip_fold(folds: int) -> Column:
+    """Seeded fold of a trip, from 0."""
+    return md5_bucket(1001, col(KEY), folds)
+
+
 def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "taxi_trips")
 
@@ -169,28 +175,32 @@ def _gby_name(stat: str, keys: list[str]) -> str:
     return f"{stat}-gby-{'&'.join(keys)}"
 
 
-def group_speed_tables(train: DataFrame) -> list[tuple[list[str], DataFrame]]:
-    """The 14 group-statistic tables fitted on train trips (label included, as
-    the features are defined)."""
+def group_speed_tables(train: DataFrame, folds: int | None = None) -> list[tuple[list[str], DataFrame]]:
+    """The 14 group-statistic tables fitted on train trips, each with the columns that it joins on.
+
+    With ``folds``, a trip's statistics come from the other folds' trips only, so that its own
+    duration is not among them; without, every train trip counts towards its own groups."""
+    wanted = [(keys, ["avg_speed_h"], 0) for keys in SPEED_ONLY_KEYS]
+    wanted += [(keys, ["avg_speed_h", "avg_speed_m"], MIN_GROUP_TRIPS) for keys in SPEED_KEYS]
+    wanted += [(keys, ["avg_speed_h", "log_trip_duration"], MIN_GROUP_TRIPS) for keys in DURATION_KEYS]
     out = []
-    for keys in SPEED_ONLY_KEYS:
-        out.append((keys, train.groupBy(*keys).agg(F.avg("avg_speed_h").alias(_gby_name("avg_speed_h", keys)))))
-    for keys in SPEED_KEYS:
-        g = train.groupBy(*keys).agg(F.avg("avg_speed_h").alias(_gby_name("avg_speed_h", keys)),
-                                     F.avg("avg_speed_m").alias(_gby_name("avg_speed_m", keys)),
-                                     F.count(col(KEY)).alias(_gby_name("id", keys)))
-        out.append((keys, g.filter(F.col(f"`{_gby_name('id', keys)}`") >= MIN_GROUP_TRIPS)))
-    for keys in DURATION_KEYS:
-        g = train.groupBy(*keys).agg(F.avg("avg_speed_h").alias(_gby_name("avg_speed_h", keys)),
-                                     F.avg("log_trip_duration").alias(_gby_name("log_trip_duration", keys)),
-                                     F.count(col(KEY)).alias(_gby_name("id", keys)))
-        out.append((keys, g.filter(F.col(f"`{_gby_name('id', keys)}`") >= MIN_GROUP_TRIPS)))
+    for keys, stats, least in wanted:
+        means, size = {_gby_name(stat, keys): stat for stat in stats}, _gby_name("id", keys)
+        if folds:
+            table = other_fold_means(train, keys, "fold", folds, means, size)
+        else:
+            table = train.groupBy(*keys).agg(*[F.avg(stat).alias(name) for name, stat in means.items()],
+                                             F.count(col(KEY)).alias(size))
+        table = table.filter(col(size) >= least) if least else table.drop(size)
+        out.append(([*keys, "fold"] if folds else keys, table))
     return out
 
 
-def trip_features(trips: DataFrame, routes: DataFrame, k: int = 100) -> DataFrame:
+def trip_features(trips: DataFrame, routes: DataFrame, k: int = 100, folds: int | None = None) -> DataFrame:
     """Full per-trip feature table for train and test trips.
 
+    With ``folds``, trips get a ``fold`` column, and group statistics that leave out their own fold.
+
     The narrow train frame feeding the 14 group aggregates is materialised
     once; each aggregate is small (one row per group) and is joined back on its
     keys. One route is attached per trip (the first route file naming it), so
@@ -203,6 +213,9 @@ def trip_features(trips: DataFrame, routes: DataFrame, k: int = 100) -> DataFram
         grid_round(col(DROP[0])).alias("dropoff_lat_bin"), grid_round(col(DROP[1])).alias("dropoff_long_bin"),
     )
     keys = sorted({k_ for ks in SPEED_ONLY_KEYS + SPEED_KEYS + DURATION_KEYS for k_ in ks})
+    if folds:
+        base = base.withColumn("fold", trip_fold(folds))
+        keys.append("fold")
     train = materialize(base.filter(col(TARGET).isNotNull()).select(
         KEY, *keys,
         speed(col("haversine_distance"), col(TARGET)).alias("avg_speed_h"),
@@ -210,7 +223,7 @@ def trip_features(trips: DataFrame, routes: DataFrame, k: int = 100) -> DataFram
         F.log1p(col(TARGET).cast("double")).alias("log_trip_duration"),
     ))
     out = base
-    for ks, table in group_speed_tables(train):
+    for ks, table in group_speed_tables(train, folds):
         out = out.join(table, ks, "left")
     first_route = routes.groupBy(KEY).agg(F.min_by(F.struct(*ROUTE_COLUMNS), col("source_file")).alias("__r"))
     out = out.join(first_route.select(KEY, *[F.col(f"__r.{c}").alias(c) for c in ROUTE_COLUMNS]), KEY, "left")

@@ -9,10 +9,10 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurewright.functions.columns import col, md5_bucket
+from featurewright.functions.columns import col
 from featurewright.operators.metrics import rmsle
 from featurewright.operators.models import assemble
-from featurewright.plans.taxi.features import KEY, TARGET, load_trips, trip_features
+from featurewright.plans.taxi.features import KEY, TARGET, load_trips, trip_features, trip_fold
 from featurewright.session import materialize, new_run_dir
 from featurewright.sources.csv import write_csv
 from featurewright.sources.tables import read_table
@@ -61,14 +61,17 @@ def fit_duration(table: DataFrame) -> tuple[GBTRegressionModel, list[tuple[int,
     return (longest if best == MAX_ROUNDS else duration_model(best).fit(fitted)), history
 
 
-def model_table(trips: DataFrame, routes: DataFrame) -> DataFrame:
-    """Id, label, holdout mark and feature vector of every trip, materialised."""
-    feats_df = trip_features(trips, routes).select("*", F.col("store_and_fwd").cast("int").alias("store_and_fwd_i"))
-    features = [c for c in feats_df.columns if c not in NON_FEATURES and c != "store_and_fwd"]
+def model_table(trips: DataFrame, routes: DataFrame, folds: int | None = None, holdout: int = 0,
+                keep: Sequence[str] = ()) -> DataFrame:
+    """Id, label, holdout mark and feature vector of every trip, and the columns to ``keep``, materialised.
+
+    With ``folds``, group statistics leave out the trip's own fold, and ``holdout`` is the fold that ends the fit."""
+    feats_df = trip_features(trips, routes, folds=folds).select("*", F.col("store_and_fwd").cast("int").alias("store_and_fwd_i"))
+    features = [c for c in feats_df.columns if c not in NON_FEATURES and c not in ("store_and_fwd", "fold")]
     return materialize(assemble(
         feats_df.select("*", F.log1p(col(TARGET).cast("double")).alias("log_duration"),
-                        (md5_bucket(1001, col(KEY), 5) == 0).alias("is_holdout")),
-        features, [KEY, TARGET, "log_duration", "is_holdout"]))
+                        (trip_fold(folds or 5) == holdout).alias("is_holdout")),
+        features, [KEY, TARGET, "log_duration", "is_holdout", *keep]))
 
 
 def duration_job(trips: DataFrame, routes: DataFrame, out_dir: str) -> DataFrame:
