@@ -77,7 +77,8 @@ def measure(text: bytes) -> tuple[int, int, int, int, int, bool, bool, float, in
     failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
     compress = _compressor().compress
     whole = len(compress(text))
-    chunks = [text[i : i + CHUNK] for i in range(0, len(text) - CHUNK + 1, CHUNK)] if len(text) >= 2 * CHUNK else []
+    last = len(text) - CHUNK
+    chunks = [text[i : i + CHUNK] for i in (*range(0, last, CHUNK), last)] if last > 0 else []
     odd = sum(not in_band(CHUNK, len(compress(c))) for c in chunks)
     kept = not failed and in_band(len(text), whole) and odd <= MAX_ODD_CHUNKS * len(chunks)
     return (
@@ -107,7 +108,8 @@ def quality_measures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     ``base_failed``: fewer than 20 words, or over 30 % of the words in repeated runs of eight.
     ``kept`` also needs the whole text's zstandard ratio in the band of its length, and at
     least three quarters of its 2 KB chunks in theirs: repetitive text compresses too well,
-    random or encoded text hardly at all.
+    random or encoded text hardly at all. The last chunk ends with the text, so that every part of
+    a text longer than one chunk is tested.
 
     Null and empty texts have no words and are rejected. Repeated rows each get their own
     row, ids may be null, other columns are ignored.

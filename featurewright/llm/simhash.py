@@ -119,6 +119,27 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 3, block: int = BLOCK
     return buckets.select("members").mapInArrow(link, "a long, b long").distinct()
 
 
+def _grouped(docs: DataFrame, keep: list[str], text: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """``keep`` columns, the first of them ids, with ``fingerprint, root, component_id`` for every row.
+
+    ``root`` names the group of linked fingerprints, ``component_id`` is the smallest id in it."""
+    prints = materialize(
+        add_per_text(
+            docs, keep, text, "fingerprint long",
+            lambda column: {
+                "fingerprint": np.array([fingerprint(t, shingle_words) for t in utf8(column)], np.uint64).view(np.int64)
+            },
+        )
+    )
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(f"`{keep[0]}`").alias("first_id")))
+    linked = connected_components(fingerprint_links(distinct, max_bits), "a", "b")
+    linked = linked.withColumnRenamed("node", "fingerprint")
+    grouped = distinct.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    lowest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    groups = materialize(grouped.join(lowest, "root").select("fingerprint", "root", "component_id"))
+    return prints.join(groups, "fingerprint")
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 3
 ) -> DataFrame:
@@ -132,20 +153,8 @@ def near_duplicates(
     Repeated rows each keep their row. Rows without an id take part, but never give a
     component its id (which is null if no member has one). Other columns are ignored.
     """
-    prints = add_per_text(
-        docs, [doc_id], text, "fingerprint long",
-        lambda column: {
-            "fingerprint": np.array([fingerprint(t, shingle_words) for t in utf8(column)], np.uint64).view(np.int64)
-        },
-    )
-    prints = materialize(prints.withColumnRenamed(doc_id, "doc_id"))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    linked = connected_components(fingerprint_links(distinct, max_bits), "a", "b")
-    linked = linked.withColumnRenamed("node", "fingerprint")
-    grouped = distinct.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    lowest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = materialize(grouped.join(lowest, "root").select("fingerprint", "component_id"))
-    return prints.join(groups, "fingerprint").select(
+    own = docs.select(docs[f"`{doc_id}`"].alias("doc_id"), docs[f"`{text}`"].alias("text"))
+    return _grouped(own, ["doc_id"], "text", shingle_words, max_bits).select(
         F.col("doc_id").alias(doc_id),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
@@ -157,11 +166,14 @@ def one_per_group(
 ) -> DataFrame:
     """``docs`` with only the document of lowest id left of each near-duplicate group.
 
-    Rows without an id are not judged; they and the kept documents lose exact repeats only.
-    All columns stay.
+    If several texts of a group share that id, one of them stays. Rows without an id are not
+    judged; they and the kept documents lose exact repeats only. All columns stay.
     """
-    found = near_duplicates(docs, doc_id, text, shingle_words, max_bits)
-    lowest = found.where(found[doc_id] == found["component_id"]).select("component_id").distinct()
-    marked = docs.join(lowest, docs[f"`{doc_id}`"] == lowest["component_id"], "left")
-    kept = marked.where(lowest["component_id"].isNotNull() | docs[f"`{doc_id}`"].isNull())
+    key, own = docs[f"`{doc_id}`"], F.xxhash64(docs[f"`{text}`"])
+    rows = docs.select(key.alias("doc_id"), own.alias("text_id"), docs[f"`{text}`"].alias("text"))
+    found = _grouped(rows, ["doc_id", "text_id"], "text", shingle_words, max_bits).where("doc_id = component_id")
+    lowest = found.groupBy("root").agg(F.min("component_id").alias("kept_id"), F.min("text_id").alias("kept_text"))
+    lowest = lowest.drop("root")
+    marked = docs.join(lowest, (key == lowest["kept_id"]) & (own == lowest["kept_text"]), "left")
+    kept = marked.where(lowest["kept_id"].isNotNull() | key.isNull())
     return kept.select(*[docs[f"`{c}`"] for c in docs.columns]).dropDuplicates([doc_id, text])

@@ -21,12 +21,11 @@ from featurewright.session import materialize
 
 #: Labelled documents used for the fit, at most.
 MAX_TRAINING_ROWS = 50_000
-#: Entries in the lexicon, at most.
-MAX_ENTRIES = 500
 #: An entry is at least so many times as frequent in toxic texts, and so many uses are needed.
 MIN_RATIO = 8
 MIN_USES = 5
-MIN_LETTERS, MAX_LETTERS, MAX_STEM = 4, 40, 10
+#: Letters of a stem.
+MIN_STEM, MAX_STEM = 4, 10
 
 #: Words on either side of a hit that tell quotation from abuse.
 WINDOW = 6
@@ -48,9 +47,7 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic, other = Counter(), Counter()
         for text, label in zip(strings(batch.column(0)), batch.column(1).to_pylist()):
-            (toxic if label > 0 else other).update(
-                w for w in distinct_words(text) if MIN_LETTERS <= len(w) <= MAX_LETTERS
-            )
+            (toxic if label > 0 else other).update(distinct_words(text) - {""})
         words = list(toxic.keys() | other.keys())
         counts = {"word": words, "toxic": [toxic[w] for w in words], "other": [other[w] for w in words]}
         yield pa.RecordBatch.from_arrays(
@@ -62,16 +59,17 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_lexicon(sample: DataFrame) -> list[Entry]:
     """Words and word stems that mark toxic texts, weighted by their log-odds.
 
-    ``sample`` has columns ``text, label``. A stem stands for three or more words.
+    ``sample`` has columns ``text, label``; as its size is bounded, so is the lexicon's. A stem
+    stands for three or more words.
     """
     sizes = {row.toxic: row["count"] for row in sample.groupBy((F.col("label") > 0).alias("toxic")).count().collect()}
     if not sizes.get(True) or not sizes.get(False):
         return []
     words = sample.select("text", "label").mapInArrow(count_words, "word string, toxic long, other long")
     words = materialize(words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
-    lengths = F.sequence(F.lit(MIN_LETTERS), F.least(F.length("word") - 1, F.lit(MAX_STEM)))
+    lengths = F.sequence(F.lit(MIN_STEM), F.least(F.length("word") - 1, F.lit(MAX_STEM)))
     stems = (
-        words.where(F.length("word") > MIN_LETTERS)
+        words.where(F.length("word") > MIN_STEM)
         .select(F.explode(F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))).alias("word"), "toxic", "other")
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"), F.sum(F.signum("toxic")).alias("words"))
@@ -83,8 +81,7 @@ def learn_lexicon(sample: DataFrame) -> list[Entry]:
         .unionByName(stems.drop("words").withColumn("stem", F.lit(True)))
         .withColumn("weight", odds)
         .where((F.col("toxic") >= MIN_USES) & (F.col("weight") >= log(MIN_RATIO)))
-        .orderBy(F.desc(F.col("toxic") * F.col("weight")), "word", "stem")
-        .limit(MAX_ENTRIES)
+        .orderBy("word", "stem")
     )
     return [Entry(row.word, row.weight, row.stem) for row in found.collect()]
 

@@ -38,6 +38,16 @@ def test_verdict_rejects_repetition_and_noise_but_keeps_prose():
     assert not kept(" ".join(f"{i % 4}{i % 3}" for i in range(4000)))
 
 
+def test_every_part_of_a_text_is_tested():
+    # Made-up junk: random bytes in base64, in pieces of word length.
+    junk = base64.b64encode(random.Random(2).randbytes(3000)).decode()
+    junk = " ".join(junk[i : i + 9] for i in range(0, 2250, 9))
+    good = prose(3, 3000)
+    for before in (1400, 1900, 4000):
+        assert measure(f"{good[:before]} {good[before:before + len(junk)]}".encode())[6]
+        assert not measure(f"{good[:before]} {junk}".encode())[6]
+
+
 def test_rules_on_odd_rows(odd, nothing):
     rows = quality_measures(odd).collect()
     assert len(rows) == 9

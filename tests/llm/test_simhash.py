@@ -80,6 +80,15 @@ def test_near_copies_share_a_component(documents):
     assert sorted(r.doc_id for r in one_per_group(docs).collect()) == [0, 1, 2, 5]
 
 
+def test_one_text_stays_where_ids_repeat(spark):
+    base, other = prose(1, 400), prose(2, 300)
+    edited = base.replace(base.split()[200], "changed", 1)
+    rows = [(1, base, "a"), (5, edited, "b"), (5, other, "c"), (5, other + " end", "d"), (5, other, "e"), (9, other, "f")]
+    left = one_per_group(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(r.doc_id for r in left) == [1, 5] and left[0].text != left[1].text
+    assert edited not in [r.text for r in left]
+
+
 def test_odd_rows(odd, nothing):
     found = near_duplicates(odd).collect()
     assert Counter(r.doc_id for r in found) == Counter(r.doc_id for r in odd.collect())

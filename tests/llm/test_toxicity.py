@@ -1,7 +1,7 @@
 import random
 
 from featurewright.llm.fuzzy_lexicon import MISSPELLED, Entry, FuzzyLexicon
-from featurewright.llm.toxicity import evidence, fit_toxicity, toxicity_scores
+from featurewright.llm.toxicity import evidence, fit_toxicity, learn_lexicon, toxicity_scores
 from tests.llm.conftest import prose
 
 
@@ -49,6 +49,16 @@ def test_held_out_and_misspelled_insults_are_found(spark, documents):
     assert all((scores[i] >= 0.7) == (i >= 200) for i in range(290) if i % 3 == 0 or i >= 280)
 
 
+def test_lexicon_has_every_marked_term_of_any_length(spark):
+    # Made-up terms, 700 of them, with two letters or more.
+    r = random.Random(9)
+    terms = sorted({"".join(r.choice("bdgkmzaeiou") for _ in range(2 + i % 50)) for i in range(760)})[:700]
+    rows = [(" ".join([prose(copy, 20), *terms]), 1.0) for copy in range(9)] + [(prose(100 + i, 40), 0.0) for i in range(60)]
+    found = {e.text for e in learn_lexicon(spark.createDataFrame(rows, "text string, label double")) if not e.stem}
+    ordinary = {w.strip(".") for text, label in rows if not label for w in text.split()}
+    assert set(terms) - ordinary <= found
+
+
 def test_odd_rows(spark, odd, nothing):
     labels = spark.createDataFrame([(1, 1), (3, 0), (5, 0), (None, 1)], "doc_id long, toxic int")
     for docs in (odd, nothing):
