@@ -33,7 +33,8 @@ def assemble(df: DataFrame, features: Sequence[str], keep: Sequence[str], out: s
 
 
 def positive_probability(pred: DataFrame, prob_col: str = "probability") -> Column:
-    return vector_to_array(F.col(prob_col)).getItem(1)
+    """Probability of class 1; 0 from a model that was fitted on rows of class 0 only."""
+    return F.coalesce(F.get(vector_to_array(F.col(prob_col)), F.lit(1)), F.lit(0.0))
 
 
 def balanced_weights(df: DataFrame, label: str, out: str = "weight") -> DataFrame:

@@ -59,17 +59,19 @@ def score(rows: DataFrame, weights: np.ndarray, key: str) -> DataFrame:
     return rows.select(key, score_batch("features").alias("probabilities"))
 
 
-def _measure(rows: DataFrame, weights: np.ndarray) -> dict[str, tuple[float, float]]:
-    """Mean cross-entropy and accuracy of each ``split``."""
+def _measure(rows: DataFrame, weights: np.ndarray, top: int) -> dict[str, tuple[float, float, float]]:
+    """Mean cross-entropy, accuracy and top-``top`` accuracy of each ``split``."""
 
-    @F.arrow_udf("struct<loss: double, hit: double>")
+    @F.arrow_udf("struct<loss: double, hit: double, near: double>")
     def judge(features: pa.Array, labels: pa.Array) -> pa.Array:
         chances, own = probabilities(_matrix(features, len(weights) - 1), weights), labels.to_numpy()
         loss = -np.log(np.maximum(chances[np.arange(len(own)), own], 1e-300))
-        return pa.StructArray.from_arrays([pa.array(loss), pa.array((chances.argmax(axis=1) == own) * 1.0)], ["loss", "hit"])
+        best = np.argsort(-chances, axis=1, kind="stable")[:, :top] == own[:, None]
+        return pa.StructArray.from_arrays([pa.array(loss), pa.array(best[:, 0] * 1.0), pa.array(best.any(axis=1) * 1.0)], ["loss", "hit", "near"])
 
     judged = rows.select("split", judge("features", F.col("label").cast("int")).alias("j"))
-    return {r.split: (r.loss, r.hit) for r in judged.groupBy("split").agg(F.avg("j.loss").alias("loss"), F.avg("j.hit").alias("hit")).collect()}
+    means = judged.groupBy("split").agg(*[F.avg(f"j.{name}").alias(name) for name in ("loss", "hit", "near")])
+    return {r.split: (r.loss, r.hit, r.near) for r in means.collect()}
 
 
 def save_weights(spark: SparkSession, weights: np.ndarray, path: str) -> None:
@@ -90,17 +92,19 @@ class Training:
     history: list[tuple[int, float, float, float, float, bool]]
 
 
-def train_softmax(rows: DataFrame, inputs: int, classes: int, epochs: int = 20, step: float = 0.3, decay: float = 0.01) -> Training:
-    """Fit on the 'train' rows of ``features, label, split``; the epoch with the best accuracy on the
-    'valid' rows is kept, the earliest on ties. Read ``rows`` from a materialised frame: each
+def train_softmax(
+    rows: DataFrame, inputs: int, classes: int, epochs: int = 20, step: float = 0.3, decay: float = 0.01, top: int = 1
+) -> Training:
+    """Fit on the 'train' rows of ``features, label, split``; the epoch with the best top-``top`` accuracy
+    on the 'valid' rows is kept, the earliest on ties. Read ``rows`` from a materialised frame: each
     epoch passes over it twice."""
     rows = rows.filter(F.col("split").isin("train", "valid"))
     train = rows.filter(F.col("split") == "train")
     weights, found = np.zeros((inputs + 1, classes)), []
     for epoch in range(1, epochs + 1):
         weights = _pass(train, weights, step / np.sqrt(epoch), decay)
-        measured = _measure(rows, weights)
-        (train_loss, train_acc), (val_loss, val_acc) = (measured.get(s, (None, None)) for s in ("train", "valid"))
-        found.append((epoch, train_loss, val_loss, train_acc, val_acc, weights))
-    best = max(found, key=lambda e: (e[4] or 0.0, -e[0]))
-    return Training(best[5], [(*e[:5], e[0] == best[0]) for e in found])
+        measured = _measure(rows, weights, top)
+        (train_loss, train_acc, _), (val_loss, val_acc, val_top) = (measured.get(s, (None,) * 3) for s in ("train", "valid"))
+        found.append((epoch, train_loss, val_loss, train_acc, val_acc, val_top, weights))
+    best = max(found, key=lambda e: (e[5] or 0.0, -e[0]))
+    return Training(best[6], [(*e[:5], e[0] == best[0]) for e in found])

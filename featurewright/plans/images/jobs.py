@@ -191,10 +191,10 @@ def prepared_images(images: DataFrame, side: int) -> DataFrame:
     return materialize(images.select("img_name", "split", col("label").cast("int").alias("label"), features.alias("features")))
 
 
-def train_images(prepared: DataFrame, side: int, out_dir: str, classes: int = 10, epochs: int = 20) -> Training:
-    """Train epoch by epoch; write the history as CSV and the best epoch's model."""
+def train_images(prepared: DataFrame, side: int, out_dir: str, classes: int = 10, epochs: int = 20, top: int = 1) -> Training:
+    """Train epoch by epoch; write the history as CSV and the model of the epoch with the best top-``top`` accuracy."""
     spark = prepared.sparkSession
-    training = train_softmax(prepared, side * side, classes, epochs)
+    training = train_softmax(prepared, side * side, classes, epochs, top=top)
     write_csv(history_table(spark, training).coalesce(1), f"{out_dir}/history", header=True)
     save_weights(spark, training.weights, f"{out_dir}/model")
     return training
@@ -214,12 +214,12 @@ def image_training_history(images: DataFrame, side: int, out_dir: str) -> DataFr
 def image_top3_job(spark: SparkSession, manifest: DataFrame, folder: str, out_dir: str, side: int) -> DataFrame:
     """Whole image job: scan the images a manifest (img_name, label, split)
     names, resize and normalise them, train a softmax classifier on the train
-    images, keep the epoch that does best on the valid ones, and write its
+    images, keep the epoch with the best top-3 accuracy on the valid ones, and write its
     training history and a headered CSV img_name,label of each test image's
     three best classes."""
     scanned = scan_manifest_images(spark, manifest.select("img_name", "label"), folder)
     prepared = prepared_images(scanned.join(manifest.select("img_name", "split"), "img_name"), side)
-    training = train_images(prepared, side, out_dir)
+    training = train_images(prepared, side, out_dir, top=3)
     scored = score(prepared.filter(col("split") == "test"), training.weights, "img_name")
     out = materialize(scored.select("img_name", top_k_names(col("probabilities"), 3).alias("label")))
     write_csv(out, f"{out_dir}/submission", header=True)

@@ -20,3 +20,11 @@ def test_training_separates_classes_and_keeps_its_best_epoch(spark, tmp_path):
     scored = score(points.filter("split = 'valid'"), load_weights(spark, f"{tmp_path}/model"), "id").join(points, "id")
     hit = F.element_at("probabilities", F.col("label") + 1) == F.array_max("probabilities")
     assert scored.agg(F.avg(hit.cast("double"))).first()[0] == best[0][4]
+
+
+def test_epoch_is_chosen_by_top_accuracy(spark):
+    # Made-up points; with three classes, every label is among the best three from the first epoch on.
+    r = random.Random(5)
+    rows = [(i, [r.gauss(i % 3, 1.0), r.gauss(0, 1.0)], i % 3, "valid" if i % 4 == 0 else "train") for i in range(200)]
+    points = spark.createDataFrame(rows, "id long, features array<double>, label int, split string")
+    assert [e[0] for e in train_softmax(points, 2, 3, epochs=4, top=3).history if e[5]] == [1]
