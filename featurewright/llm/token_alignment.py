@@ -61,6 +61,7 @@ class Aligner:
         tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.a = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=tokens, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.space = self.b.piece_to_id("▁")
         self.a_sizes = np.zeros(max(tokens.values()) + 1, np.int64)
         self.a_sizes[list(tokens.values())] = list(map(len, tokens))
         pieces = [self.b.id_to_piece(i).replace("▁", " ") for i in range(self.b.get_piece_size())]
@@ -71,9 +72,12 @@ class Aligner:
         self.remembered = 0
 
     def pieces(self, runs: list[str]) -> list[list[int]]:
-        """B's tokens of each run; the encoder puts a space before its input, which counts if the run has one."""
+        """B's tokens of each run; the encoder puts a space before its input, which counts if the run has one.
+
+        It puts none before an empty input, which stands for the single space at the end of a text.
+        """
         found = self.b.encode([run[1:] if run[0] == " " else run for run in runs], num_threads=1)
-        return [ids if run[0] == " " else ids[1:] for run, ids in zip(runs, found)]
+        return [(ids or [self.space]) if run[0] == " " else ids[1:] for run, ids in zip(runs, found)]
 
     def learn(self, runs: list[str]) -> None:
         """Align runs laid end to end; None stands for one that B doesn't spell as it is."""

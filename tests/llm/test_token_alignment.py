@@ -73,6 +73,15 @@ def test_link_strength_equals_brute_force(documents):
         assert (found[i].n_links, found[i].n_best, found[i].count_sum) == (len(own), best, sum(counts[link] for link in own))
 
 
+def test_a_single_space_ends_a_text(documents):
+    texts = ["The quick ", "x\n ", "é. "]
+    found = {row.doc_id: row for row in align_tokens(documents(texts)).collect()}
+    for i, text in enumerate(texts):
+        wanted = groups(text)
+        assert wanted[-1] == ([220], [28705])
+        assert found[i].groups == ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in wanted)
+
+
 def test_odd_rows_and_empty_tables(odd, nothing):
     found = link_strength(align_tokens(odd)).collect()
     assert sorted((row.doc_id or 0) for row in found) == [0, 0, 1, 1, 2, 3, 4, 5, 6]
