@@ -37,8 +37,6 @@ UNSPACED = re.compile(
 MIN_TEXTS = 5
 #: Share of the words after the leading ones that a line must have in common with its template.
 MIN_ALIKE = 0.5
-#: Shared words through which a line looks for templates.
-MEETINGS = 8
 #: A text with a larger share of its words in recurring lines may be a copy as a whole.
 MAX_SHARE = 0.33
 #: It is one if no larger share of its words stands in lines unlike those of other such texts.
@@ -200,19 +198,17 @@ def _alike() -> Column:
 def _followers(lines: DataFrame) -> DataFrame:
     """``line, template``: lines with the central lines of their leaf that they are alike to.
 
-    ``lines`` has one row per different line with its number of ``texts``. Lines meet at a
-    few of the words that they share in the same place, chosen by hash so that lines alike
-    choose alike. The template of a meeting point is the line whose words most texts have in
-    their places. So one leaf can hold any number of templates, and no two lines are paired
-    except with a template.
+    ``lines`` has one row per different line with its number of ``texts``. Lines meet at every
+    word that they share in the same place. The template of a meeting point is the line whose
+    words most texts have in their places. So one leaf can hold any number of templates, and a
+    line is compared with no more lines than it has words.
     """
     rest = F.posexplode(F.slice("words", DEPTH + 1, F.size("words"))).alias("position", "word")
     words = lines.select("line", "leaf", "texts", rest)
     words = words.select("line", "texts", F.xxhash64("leaf", "position", "word").alias("place"))
     shared = words.groupBy("place").agg(F.sum("texts").alias("seen"), F.count(F.lit(1)).alias("lines"))
     shared = shared.where(F.col("lines") > 1).select("place", "seen")
-    places = F.slice(F.sort_array(F.collect_list("place")), 1, MEETINGS)
-    meeting = words.join(shared, "place").groupBy("line").agg(F.sum("seen").alias("score"), places.alias("places"))
+    meeting = words.join(shared, "place").groupBy("line").agg(F.sum("seen").alias("score"), F.collect_list("place").alias("places"))
     meeting = materialize(meeting.select("line", "score", F.explode("places").alias("place")))
     central = meeting.groupBy("place").agg(F.max(F.struct("score", "line"))["line"].alias("central"))
     pairs = meeting.join(central, "place").select("line", "central").distinct()

@@ -1,6 +1,6 @@
 from collections import Counter
 
-from featurewright.llm.line_templates import drop_recurring_lines
+from featurewright.llm.line_templates import _followers, drop_recurring_lines
 from tests.llm.conftest import prose
 
 
@@ -32,6 +32,23 @@ def test_one_leaf_holds_many_templates(documents):
     assert [found[i] for i in range(18, len(texts))] == texts[18:]
 
 
+def test_a_line_finds_its_template_by_any_shared_word(spark):
+    rows = []
+    for leaf in range(6):
+        word = lambda kind, i: 1000 * leaf + 100 * kind + i
+        template = [word(1, i) for i in range(40)]
+        # Half of the line's words are the template's; other, more common lines have all of these but one.
+        rows.append((10 * leaf + 1, leaf, 5, [0, 0, 0, *template]))
+        rows.append((10 * leaf, leaf, 1, [0, 0, 0, *template[:20], *[word(2, i) for i in range(20)]]))
+        for i in range(19):
+            common = [word(3, j) for j in range(40)]
+            common[i] = template[i]
+            rows.append((1000 + 100 * leaf + i, leaf, 6, [0, 0, 0, *common]))
+    lines = spark.createDataFrame(rows, "line long, leaf long, texts long, words array<int>")
+    found = {(row.line, row.template) for row in _followers(lines).collect()}
+    assert {(10 * leaf, 10 * leaf + 1) for leaf in range(6)} <= found
+
+
 def test_shared_passages_leave_short_texts_but_near_copies_stay_whole(documents):
     passage = prose(1, 50)
     own = [prose(10 + i, 20 + i) for i in range(8)]
