@@ -1,41 +1,138 @@
 """Exact k-nearest-neighbour voting without pairing every query with every
 reference row.
 
-Rows are placed on a square grid over two chosen dimensions. A query is
-joined (an equi-join on cell id) only to reference rows in its own and the
-eight surrounding cells; its k-th nearest candidate is final when it is
-closer than the block's border, since any row outside the block is at least
-that far away in those two dimensions alone. Unresolved queries retry with
-cells twice as wide; once a cell spans the whole data range every reference
-row is a candidate, so the result is always exact. Reference rows with an
-identical feature vector are first cut to the k smallest ids, the only ones
-that can ever be chosen.
+The reference rows are cut into cells of about equal size, along the feature
+with the widest range each time. A query is first compared with the rows of its
+own cell. After that only cells whose bounding box is no farther away than the
+k-th row found so far can hold nearer ones, and the query visits just these. Rows
+and queries with equal features are compared once: of equal reference rows only
+the k smallest ids can ever be chosen, and equal queries share their neighbours.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurewright.functions.columns import col
 from featurewright.session import materialize
 
+#: Reference rows in a cell, and random ones that set the cuts between cells.
+CELL_ROWS, SAMPLE_ROWS = 1_000, 50_000
+#: Sampled rows that a cell needs for its cuts.
+CELL_SAMPLE = 16
+#: Queries that one task compares with a cell at a time.
+QUERY_ROWS = 20_000
+#: Distances held at a time.
+HELD = 2_000_000
+POINT = pa.list_(pa.field("element", pa.float64()))
 
-def _dedupe_reference(ref: DataFrame, key: str, vec: Sequence[str], k: int) -> DataFrame:
-    """Keep at most the k smallest keys of each distinct feature vector; each
-    pass is a plain (map-side combined) min aggregate."""
-    kept = []
-    remaining = ref
-    for _ in range(k):
-        firsts = remaining.groupBy(*vec).agg(F.min(col(key)).alias(key))
-        kept.append(firsts.select(key))
-        remaining = remaining.join(firsts.select(key), key, "left_anti")
-    ids = kept[0]
-    for other in kept[1:]:
-        ids = ids.unionByName(other)
-    return ref.join(ids, key, "left_semi")
+
+@dataclass(frozen=True)
+class Cells:
+    """A binary tree of cuts: rows with ``feature <= cut`` go to the first child."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    depth: int
+
+    def place(self, points: np.ndarray) -> np.ndarray:
+        """The cell of each row."""
+        at = np.zeros(len(points), np.int64)
+        for _ in range(self.depth):
+            at = 2 * at + 1 + (points[np.arange(len(points)), self.feature[at]] > self.cut[at])
+        return at
+
+
+def fit_cells(points: np.ndarray, depth: int) -> Cells:
+    """Halve the rows ``depth`` times, each time along their widest feature."""
+    feature, cut = np.zeros(2**depth - 1, np.int64), np.full(2**depth - 1, np.inf)
+    own = {0: points}
+    for node in range(len(cut)):
+        rows = own.pop(node)
+        if len(rows) and (spread := np.ptp(rows, axis=0)).max() > 0:
+            feature[node] = spread.argmax()
+            values = rows[:, feature[node]]
+            cut[node] = min(np.quantile(values, 0.5, method="lower"), values[values < values.max()].max())
+        left = rows[:, feature[node]] <= cut[node]
+        own[2 * node + 1], own[2 * node + 2] = rows[left], rows[~left]
+    return Cells(feature, cut, depth)
+
+
+def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(points).to_numpy().reshape(len(points), -1)
+
+
+def _placed(rows: DataFrame, cells: Cells) -> DataFrame:
+    """``rows`` with their ``cell``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.append_column("cell", pa.array(cells.place(_matrix(batch["point"]))))
+
+    return rows.mapInArrow(run, rows.withColumn("cell", F.lit(0).cast("long")).schema)
+
+
+def _nearest(reference: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """``point, distance, id, vote``: for each ``point, cell`` asked for, the cell's k nearest rows."""
+    deal = asked.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / QUERY_ROWS).cast("int").alias("shares"))
+    asked = asked.join(deal, "cell").withColumn("share", F.pmod(F.xxhash64("point"), "shares").cast("int"))
+    own = reference.join(deal, "cell").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    types = {name: reference.schema[name].dataType.simpleString() for name in ("id", "vote")}
+    schema = f"point array<double>, distance double, id {types['id']}, vote {types['vote']}"
+    asked, own = asked.select("cell", "share", "point"), own.select("cell", "share", "point", "id", "vote")
+    return asked.groupBy("cell", "share").cogroup(own.groupBy("cell", "share")).applyInArrow(_search(k), schema)
+
+
+def _search(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def search(asked: pa.Table, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("id")
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if asked.num_rows and rows.num_rows:
+            wanted, known = _matrix(asked["point"]), _matrix(rows["point"])
+            step = max(1, HELD // len(known))
+            for first in range(0, len(wanted), step):
+                squares = sum((q[:, None] - r) ** 2 for q, r in zip(wanted[first : first + step].T, known.T))
+                last = np.partition(squares, min(k, len(known)) - 1, axis=1)[:, min(k, len(known)) - 1]
+                query, row = np.nonzero(squares <= last[:, None])
+                distance = squares[query, row]
+                order = np.lexsort((row, distance, query))
+                query, row, distance = query[order], row[order], distance[order]
+                best = np.arange(len(query)) - np.searchsorted(query, query) < k
+                found.append((first + query[best], row[best], distance[best]))
+        query, row, distance = (np.concatenate(part) for part in zip(*found))
+        near = rows.take(pa.array(row))
+        return pa.table({"point": asked["point"].take(pa.array(query)).cast(POINT), "distance": distance, "id": near["id"], "vote": near["vote"]})
+
+    return search
+
+
+def _other_cells(found: DataFrame, reference: DataFrame, cells: Cells, k: int, width: int) -> DataFrame:
+    """``point, cell``: the cells beside its own that may hold rows as near as the k-th one ``found``."""
+    sides = [F.array(*[side(F.col("point")[i]) for i in range(width)]) for side in (F.min, F.max)]
+    boxes = reference.groupBy("cell").agg(sides[0].alias("low"), sides[1].alias("high")).toPandas()
+    names, low, high = boxes["cell"].to_numpy(), np.stack(boxes["low"]), np.stack(boxes["high"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, HELD // len(names))
+        for batch in batches:
+            for part in (batch.slice(first, step) for first in range(0, batch.num_rows, step)):
+                points = _matrix(part["point"])
+                gaps = sum(np.maximum(np.maximum(lo - p[:, None], p[:, None] - hi), 0) ** 2 for p, lo, hi in zip(points.T, low.T, high.T))
+                near = (gaps <= part["reach"].to_numpy()[:, None]) & (names != cells.place(points)[:, None])
+                query, cell = np.nonzero(near)
+                yield pa.RecordBatch.from_pydict({"point": part["point"].take(pa.array(query)), "cell": pa.array(names[cell])})
+
+    reach = F.when(F.count("distance") >= k, F.max("distance")).otherwise(float("inf"))
+    return found.groupBy("point").agg(reach.alias("reach")).mapInArrow(run, "point array<double>, cell long")
 
 
 def knn_vote(
@@ -45,63 +142,38 @@ def knn_vote(
     label: str,
     features: Sequence[str],
     k: int = 3,
-    grid: Sequence[str] | None = None,
-    points_per_cell: int = 8,
+    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """For each query row: its k nearest reference keys (nearest first, ties by
-    smaller key) and the majority label (a tie gives 0)."""
-    feats = list(features)
-    ref = reference.select(col(key), col(label), *[col(f).cast("double").alias(f) for f in feats])
-    ref = _dedupe_reference(ref, key, feats, k)
-    qry = queries.select(col(key).alias("__q"), *[col(f).cast("double").alias(f"__q_{f}") for f in feats])
-    gx, gy = (list(grid) if grid else feats[:2])
-    stats = ref.agg(*[F.min(gx), F.max(gx), F.min(gy), F.max(gy)]).first()
-    span = max((stats[1] or 0) - (stats[0] or 0), (stats[3] or 0) - (stats[2] or 0), 1e-9)
-    q_stats = qry.agg(F.min(f"__q_{gx}"), F.max(f"__q_{gx}"), F.min(f"__q_{gy}"), F.max(f"__q_{gy}")).first()
-    lo = min(v for v in [stats[0], stats[2], q_stats[0], q_stats[2]] if v is not None)
-    hi = max(v for v in [stats[1], stats[3], q_stats[1], q_stats[3]] if v is not None)
-    full = max(hi - lo, span)
-    results = []
-    ref = materialize(ref)
-    pending = materialize(qry)
-    n_ref = ref.count()
-    # Start with cells that hold about ``points_per_cell`` reference rows each.
-    cells = max(1, int((n_ref / max(points_per_cell, k)) ** 0.5))
-    width = full / cells
-    while True:
-        last = width > 2 * full
-        w = F.lit(width)
-        rc = ref.select("*", F.floor(col(gx) / w).alias("__cx"), F.floor(col(gy) / w).alias("__cy"))
-        qx, qy = F.col(f"__q_{gx}"), F.col(f"__q_{gy}")
-        offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-        qc = pending.select("*", F.floor(qx / w).alias("__qcx"), F.floor(qy / w).alias("__qcy"))
-        qe = qc.select("*", F.explode(offsets).alias("__o")).select(
-            "*", (F.col("__qcx") + F.col("__o.dx")).alias("__cx"), (F.col("__qcy") + F.col("__o.dy")).alias("__cy"))
-        pairs = qe.join(rc, ["__cx", "__cy"])
-        d2 = sum(((F.col(f"__q_{f}") - col(f)) ** 2 for f in feats[1:]), (F.col(f"__q_{feats[0]}") - col(feats[0])) ** 2)
-        pairs = pairs.select("__q", "__qcx", "__qcy", qx.alias("__x"), qy.alias("__y"), col(key), col(label), d2.alias("__d2"))
-        ranked = pairs.select("*", F.row_number().over(Window.partitionBy("__q").orderBy("__d2", key)).alias("__r"))
-        top = ranked.filter(F.col("__r") <= k)
-        margin = F.least(F.col("__x") - (F.col("__qcx") - 1) * w, (F.col("__qcx") + 2) * w - F.col("__x"),
-                         F.col("__y") - (F.col("__qcy") - 1) * w, (F.col("__qcy") + 2) * w - F.col("__y"))
-        summary = top.groupBy("__q").agg(
-            F.count(F.lit(1)).alias("__n"), F.max("__d2").alias("__dk"), F.first(margin).alias("__margin"),
-            F.sort_array(F.collect_list(F.struct("__r", col(key).alias("id"), col(label).alias("y")))).alias("__nb"))
-        ok = (F.col("__n") >= F.lit(min(k, n_ref))) & (F.sqrt(F.col("__dk")) < F.col("__margin"))
-        if last:
-            ok = F.lit(True)
-        done = materialize(summary.filter(ok).select("__q", "__nb"))
-        results.append(done.select(F.col("__q").alias(key), "__nb"))
-        pending = materialize(pending.join(done.select("__q"), "__q", "left_anti"))
-        if last or pending.limit(1).count() == 0:
-            break
-        width *= 2
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    votes = F.aggregate(F.col("__nb"), F.lit(0), lambda acc, s: acc + s["y"])
+    smaller key) and the majority label (a tie gives 0). Missing features count as 0."""
+    point = F.array(*[F.coalesce(col(f).cast("double"), F.lit(0.0)) for f in features]).alias("point")
+    ref = reference.where(col(key).isNotNull()).select(col(key).alias("id"), col(label).alias("vote"), point)
+    place = F.row_number().over(Window.partitionBy("point").orderBy("id"))
+    ref = materialize(ref.withColumn("place", place).where(F.col("place") <= k).drop("place"))
+    own = materialize(queries.select(col(key), point))
+
+    rows = max(ref.count(), 1)
+    sampled = min(rows, SAMPLE_ROWS)
+    depth = max(0, min(math.ceil(math.log2(rows / cell_rows)), int(math.log2(max(sampled / CELL_SAMPLE, 1)))))
+    sample = ref.orderBy(F.xxhash64("id")).limit(sampled if depth else 0).select("point").toArrow()
+    cells = fit_cells(_matrix(sample["point"]) if depth else np.empty((0, len(features))), depth)
+
+    asked = _placed(own.select("point").distinct(), cells)
+    if depth:
+        ref = materialize(_placed(ref, cells))
+        # A query whose own cell is empty is still looked for in all others.
+        asked = materialize(asked)
+        found = materialize(_nearest(ref, asked, k))
+        start = asked.select("point").join(found.select("point", "distance"), "point", "left")
+        others = materialize(_other_cells(start, ref, cells, k, len(features)))
+        found = found.unionByName(_nearest(ref, others, k))
+    else:
+        found = _nearest(_placed(ref, cells), asked, k)
+    nearest = F.slice(F.sort_array(F.collect_list(F.struct("distance", "id", "vote"))), 1, k)
+    out = own.join(found.groupBy("point").agg(nearest.alias("near")), "point")
+    votes = F.aggregate(F.col("near.vote"), F.lit(0), lambda total, vote: total + vote)
     return out.select(
         col(key),
-        F.when(votes * 2 > F.size("__nb"), 1).otherwise(0).alias(label),
-        F.transform("__nb", lambda s: s["id"]).alias("neighbours"),
+        F.when(votes * 2 > F.size("near"), 1).otherwise(0).alias(label),
+        F.col("near.id").alias("neighbours"),
     )

@@ -49,7 +49,7 @@ def passenger_knn(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
         F.coalesce(col("Fare"), F.lit(0.0)).alias("Fare0"), F.coalesce(col("Age"), F.lit(0.0)).alias("Age0"))
     train = p.filter(col(LABEL).isNotNull())
     test = p.filter(col(LABEL).isNull())
-    return knn_vote(train, test, KEY, LABEL, KNN_FEATURES, k, grid=["Fare0", "Age0"]).select(
+    return knn_vote(train, test, KEY, LABEL, KNN_FEATURES, k).select(
         KEY, col(LABEL).cast("int").alias(LABEL), col("neighbours").cast("array<bigint>").alias("neighbours"))
 
 

@@ -1,8 +1,9 @@
 import math
+import random
 
 from pyspark.sql import functions as F
 
-from featurewright.operators.knn import knn_vote
+from featurewright.operators.knn import _nearest, knn_vote
 from featurewright.plans.passengers import models as M
 
 
@@ -26,6 +27,26 @@ def test_knn_matches_brute_force(spark):
     assert got == brute_knn(train, test, 3)
 
 
+def test_crowded_rows_are_searched_cell_by_cell(spark):
+    # Nearly all rows lie close together, far from a few others, and many are equal.
+    rng = random.Random(3)
+    point = lambda: (float(rng.randint(1, 3)), round(rng.expovariate(0.2), 1), 500.0 * (rng.random() < 0.02))
+    train = [(i, rng.randint(0, 1), point()) for i in range(1500)]
+    test = [(5000 + i, point()) for i in range(300)] + [(6000, (900.0, -900.0, 0.0))]
+    tdf = spark.createDataFrame([(i, y, *v) for i, y, v in train], "id long, y int, a double, b double, c double")
+    qdf = spark.createDataFrame([(i, *v) for i, v in test], "id long, a double, b double, c double")
+    found = knn_vote(tdf, qdf, "id", "y", ["a", "b", "c"], 3, cell_rows=40).collect()
+    assert len(found) == len(test)
+    assert {r["id"]: (r["y"], list(r["neighbours"])) for r in found} == brute_knn(train, test, 3)
+
+
+def test_a_cell_gives_each_query_its_nearest_rows_only(spark):
+    cell = F.lit(0).cast("long").alias("cell")
+    rows = spark.range(2000).select(cell, F.array(F.col("id") / 1000).alias("point"), "id", F.lit(1).alias("vote"))
+    asked = spark.range(100).select(cell, F.array(F.col("id") / 7).alias("point"))
+    assert _nearest(rows, asked, 3).count() == 300
+
+
 def test_passenger_knn_rows(spark, sf01):
     df = M.passenger_knn(spark, sf01)
     rows = df.collect()
