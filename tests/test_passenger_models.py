@@ -47,6 +47,21 @@ def test_a_cell_gives_each_query_its_nearest_rows_only(spark):
     assert _nearest(rows, asked, 3).count() == 300
 
 
+def test_equal_queries_are_searched_once(spark, monkeypatch):
+    asked = []
+
+    def counted(reference, points, k):
+        asked.append(points.count())
+        return _nearest(reference, points, k)
+
+    monkeypatch.setattr("featurewright.operators.knn._nearest", counted)
+    features = [(F.col("id") % n).alias(f"f{n}") for n in (2, 3)]
+    rows = spark.range(600).select("id", (F.col("id") % 2).cast("int").alias("y"), *features)
+    found = knn_vote(rows, rows.drop("y"), "id", "y", ["f2", "f3"], 3).collect()
+    assert asked == [6]
+    assert {r["id"]: list(r["neighbours"]) for r in found} == {i: [i % 6, i % 6 + 6, i % 6 + 12] for i in range(600)}
+
+
 def test_passenger_knn_rows(spark, sf01):
     df = M.passenger_knn(spark, sf01)
     rows = df.collect()
